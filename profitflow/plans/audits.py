@@ -17,10 +17,13 @@ from profitflow.functions import (
     parse_lenient_date,
     parse_report_date,
     parse_txn_number,
+    sum0,
 )
 from profitflow.operators import duplicate_rows
 from profitflow.plans.ledger_basic import FLAT_LINE_COLUMNS
+from profitflow.plans.ledger_full import LEDGER_FULL_COLUMNS
 from profitflow.plans.report import is_detail_row
+from profitflow.plans.sqltext import sql_amount, sql_lenient_date, sql_report_date, sql_txn
 
 
 def flat_sales_duplicate_rows(flat_sales: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def sales_days_without_rate(ledger: DataFrame, fx_rates: DataFrame, cfg: LedgerC
     )
     g = rows.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("sales_amount"),
+        sum0("sales_amount").alias("sales_amount"),
     )
     # At most one row per calendar day: a fixed-size table.
     dates = F.broadcast(
@@ -231,3 +234,43 @@ SELECT inv_num, inv_date, CASE WHEN location = 'BYO' THEN 'SCBYO' ELSE location
   'USD' AS currency
 FROM usd_invoices QUALIFY row_number() OVER (PARTITION BY inv_num ORDER BY register_file, line_no) = 1
 """
+
+FLAT_SALES_DUPLICATE_ROWS_SQL = """
+SELECT sale_date, txn_number, doc_type, customer_number, customer_name, product_id, product_name,
+       location, salesperson, quantity, sales_amount, sales_returns
+FROM (SELECT *, row_number() OVER (PARTITION BY sale_date, txn_number, doc_type, customer_number, customer_name,
+        product_id, product_name, location, salesperson, quantity, sales_amount, sales_returns) AS copy FROM flat_sales)
+WHERE copy > 1
+"""
+
+LEDGER_DUPLICATE_ROWS_SQL = f"""
+SELECT * EXCLUDE (copy) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(LEDGER_FULL_COLUMNS)}) AS copy FROM ledger_full)
+WHERE copy > 1
+"""
+
+FLAT_SALES_VALIDATION_SQL = f"""
+SELECT export_file, exported_at, txn_number, product_id, 'sale_date' AS field, sale_date AS value FROM flat_sales
+  WHERE trim(sale_date) <> '' AND {sql_lenient_date('sale_date')} IS NULL
+UNION ALL SELECT export_file, exported_at, txn_number, product_id, 'sales_amount', sales_amount FROM flat_sales
+  WHERE trim(sales_amount) <> '' AND {sql_amount('sales_amount')} IS NULL
+UNION ALL SELECT export_file, exported_at, txn_number, product_id, 'sales_returns', sales_returns FROM flat_sales
+  WHERE trim(sales_returns) <> '' AND {sql_amount('sales_returns')} IS NULL
+UNION ALL SELECT export_file, exported_at, txn_number, product_id, 'txn_number', txn_number FROM flat_sales
+  WHERE trim(txn_number) <> '' AND {sql_txn('txn_number')} IS NULL
+"""
+
+REGISTER_UNMATCHED_SQL = """
+SELECT inv_num, inv_date, location, usd_amount FROM usd_register_clean
+WHERE inv_num IS NOT NULL AND inv_num NOT IN (SELECT txn_number FROM ledger_full WHERE txn_number IS NOT NULL)
+"""
+
+SALES_DAYS_WITHOUT_RATE_SQL = f"""
+WITH g AS (SELECT sale_date, count(*) AS lines,
+             coalesce(CAST(sum(CAST(floor(sales_amount * 1000000 + 0.5) AS DECIMAL(38, 0))) AS DOUBLE) / 1000000, 0.0) AS sales_amount
+           FROM ledger_full
+           WHERE currency = 'RTGS' AND (fx_rate IS NULL OR fx_rate = 0) GROUP BY sale_date),
+d AS (SELECT DISTINCT {sql_report_date('rate_date')} AS rate_date FROM fx_rates)
+SELECT sale_date, lines, sales_amount, NOT EXISTS (SELECT 1 FROM d WHERE d.rate_date IS NOT DISTINCT FROM g.sale_date) AS no_rate_row
+FROM g
+"""

@@ -134,3 +134,31 @@ def customer_monthly_income_change(ledger: DataFrame) -> DataFrame:
         F.lag("income").over(w).alias("prev_income"),
     )
     return out.withColumn("change", F.col("income") - F.col("prev_income"))
+
+
+CUSTOMER_PURCHASE_SPAN_SQL = """
+SELECT account_number, min(sale_date) AS first_sale, max(sale_date) AS last_sale,
+  count(DISTINCT CASE WHEN length(CAST(txn_number AS VARCHAR)) >= 5 THEN txn_number END) AS invoices,
+  count(DISTINCT CASE WHEN length(CAST(txn_number AS VARCHAR)) < 5 THEN txn_number END) AS credit_notes,
+  coalesce(CAST(sum(CAST(floor(line_income * 1000000 + 0.5) AS DECIMAL(38, 0))) AS DOUBLE) / 1000000, 0.0) AS income
+FROM ledger_full WHERE account_number IS NOT NULL GROUP BY account_number
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT account_number, date_trunc('month', sale_date)::DATE AS month FROM ledger_full
+           WHERE account_number IS NOT NULL AND sale_date IS NOT NULL AND NOT (length(CAST(txn_number AS VARCHAR)) < 5)),
+c AS (SELECT account_number, min(month) AS cohort FROM a GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort, a.month, CAST(date_diff('month', c.cohort, a.month) AS INTEGER) AS months_since, s.cohort_size, count(*) AS active
+FROM a JOIN c USING (account_number) JOIN s ON s.cohort = c.cohort
+GROUP BY c.cohort, a.month, s.cohort_size
+"""
+
+CUSTOMER_MONTHLY_INCOME_CHANGE_SQL = """
+WITH g AS (SELECT account_number, date_trunc('month', sale_date)::DATE AS month,
+             coalesce(CAST(sum(CAST(floor(line_income * 1000000 + 0.5) AS DECIMAL(38, 0))) AS DOUBLE) / 1000000, 0.0) AS income
+           FROM ledger_full WHERE account_number IS NOT NULL AND sale_date IS NOT NULL GROUP BY 1, 2)
+SELECT account_number, month, income, lag(month) OVER w AS prev_month, lag(income) OVER w AS prev_income,
+       income - lag(income) OVER w AS change
+FROM g WINDOW w AS (PARTITION BY account_number ORDER BY month)
+"""

@@ -24,6 +24,7 @@ from profitflow.config import FULL, LedgerConfig
 from profitflow.functions import default_currency, exact_sum, is_credit_note, is_labour
 from profitflow.plans.lookups import current_product_costs, fx_rates_clean, usd_register_clean
 from profitflow.plans.report import flatten_report, parsed_report_lines
+from profitflow.plans.sqltext import load_sql
 
 LINE_COLUMNS = [
     "sale_date",
@@ -159,3 +160,18 @@ def invoice_totals(
             F.count(F.lit(1)).alias("lines"),
         )
     )
+
+
+def _invoice_totals_sql() -> str:
+    text = load_sql("ledger_full")
+    head = text[: text.index("lf_totals AS (")].rstrip().rstrip(",")
+    return head + """
+SELECT txn_number,
+    coalesce(CAST(sum(CAST(floor(sales_amount * 1000000 + 0.5) AS DECIMAL(38, 0))) AS DOUBLE) / 1000000, 0.0) AS invoice_total,
+    count(*) AS lines
+FROM lf_income WHERE txn_number IS NOT NULL GROUP BY txn_number
+"""
+
+
+# Invoice totals in plain SQL: the ledger statement cut before its share-out.
+INVOICE_TOTALS_SQL = _invoice_totals_sql()
