@@ -318,3 +318,29 @@ def account_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     return customers.account_identity_clusters(
         read_table(spark, base, "sales_report"), read_table(spark, base, "flat_sales"), FULL
     )
+
+
+# -- models ------------------------------------------------------------------------
+
+def product_cost_imputation(spark: SparkSession, base: str) -> DataFrame:
+    from profitflow.plans import models
+
+    return models.product_cost_imputation(full_ledger(spark, base), read_table(spark, base, "product_costs"), FULL)
+
+
+def daily_income_forecast(spark: SparkSession, base: str) -> DataFrame:
+    from profitflow.plans import models
+
+    return models.daily_income_forecast(full_ledger(spark, base))
+
+
+def sales_line_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    from profitflow.plans import models
+
+    return models.sales_line_anomaly_scores(full_ledger(spark, base), FULL)
+
+
+def customer_segments_kmeans(spark: SparkSession, base: str) -> DataFrame:
+    from profitflow.plans import models
+
+    return models.customer_segments_kmeans(full_ledger(spark, base), 4, 42, FULL)
