@@ -51,6 +51,13 @@ LEDGER_FULL_COLUMNS = [
     "vat",
 ]
 
+LEDGER_FULL_SCHEMA = (
+    "sale_date date, txn_number bigint, location string, salesperson string, quantity double, "
+    "sales_amount double, sales_returns double, account_number string, account_name string, "
+    "product_name string, product_id string, usd_amount double, currency string, fx_rate double, "
+    "real_cost double, income double, line_income double, gross_profit double, vat double"
+)
+
 
 def full_lines(report: DataFrame, cfg: LedgerConfig = FULL, by_file: bool = False) -> DataFrame:
     """Distinct accepted report lines with typed fields.
