@@ -27,5 +27,8 @@ def write_csv(df: DataFrame, path: str, null_value: str = "", single_file: bool
         .option("nullValue", null_value)
         .option("emptyValue", "")
         .option("escape", '"')
+        # Keep leading and trailing spaces: ' HQ' and 'HQ' are different branches.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
