@@ -42,8 +42,10 @@ class LedgerConfig:
     strict: bool = True
     credit_notes: bool = True
     quantity_filter: bool = True
-    # Rows per line_no chunk in the distributed forward fill.
-    fill_chunk_rows: int = 250_000
+    # Line numbers per chunk of the distributed forward fill: small enough to
+    # spread one file over many tasks, large enough that the per-chunk table
+    # (rows / fill_chunk_rows) stays small.
+    fill_chunk_rows: int = 16_384
     # Names of the profile, for messages and tables.
     name: str = field(default="full")
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from profitflow.config import FULL, LedgerConfig
 from profitflow.functions import default_currency, exact_sum, is_credit_note, is_labour
 from profitflow.plans.lookups import current_product_costs, fx_rates_clean, usd_register_clean
-from profitflow.plans.report import flatten_report, parsed_report_lines
+from profitflow.plans.report import accepted_report_lines
 from profitflow.plans.sqltext import load_sql
 
 LINE_COLUMNS = [
@@ -66,7 +66,7 @@ def full_lines(report: DataFrame, cfg: LedgerConfig = FULL, by_file: bool = Fals
     merged within a file (the ledger of each file on its own).
     """
     cols = (["report_file"] if by_file else []) + LINE_COLUMNS
-    return parsed_report_lines(flatten_report(report, cfg), cfg).select(*cols).distinct()
+    return accepted_report_lines(report, cfg).select(*cols).distinct()
 
 
 def enrich_full(

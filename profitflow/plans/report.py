@@ -133,6 +133,43 @@ def sales_report_validation(report: DataFrame, cfg: LedgerConfig = FULL) -> Data
     return validate_flat_report(kept, cfg)
 
 
+def accepted_report_lines(report: DataFrame, cfg: LedgerConfig = FULL) -> DataFrame:
+    """Accepted kept lines, typed, with customer and product carried down.
+
+    Equal to ``parsed_report_lines(flatten_report(report))``, but rows are
+    checked, parsed and cut to typed columns before the fill's shuffle:
+    parsing runs once on the scan side, rejected rows are not shuffled, and
+    typed values are smaller than their text.
+    """
+    cust, prod, kept = is_customer_header(cfg), is_product_header(cfg), is_kept_row(cfg)
+    headers = [
+        F.when(cust, F.col("period")).alias("account_number"),
+        F.when(cust, F.col("sale_date")).alias("account_name"),
+        F.when(prod, F.col("marker")).alias("product_id"),
+        F.when(prod, F.col("period")).alias("product_name"),
+    ]
+    relevant = report.where(cust | prod | kept)
+    rows = relevant.where(~kept | row_is_valid(cfg)).select(
+        "report_file",
+        "line_no",
+        kept.alias("_kept"),
+        F.when(kept, parse_report_date("sale_date")).alias("sale_date"),
+        F.when(kept, parse_txn_number("txn_number", cfg)).alias("txn_number"),
+        F.when(kept, recode("location", cfg.sales_location_aliases)).alias("location"),
+        F.when(kept, F.col("salesperson")).alias("salesperson"),
+        F.when(kept, parse_amount("quantity")).alias("quantity"),
+        F.when(kept, parse_amount("sales_amount")).alias("sales_amount"),
+        F.when(kept, parse_amount("sales_returns")).alias("sales_returns"),
+        F.when(kept, F.col("doc_type")).alias("doc_type"),
+        *headers,
+    )
+    # Header values and file lengths come straight from the scan: the fill's
+    # per-chunk summaries need only these few columns.
+    source = report.where(cust | prod | kept).select("report_file", "line_no", *headers)
+    filled = forward_fill(rows, HEADER_COLUMNS, "report_file", "line_no", cfg.fill_chunk_rows, source=source)
+    return filled.where(F.col("_kept")).drop("_kept")
+
+
 def parsed_report_lines(flat: DataFrame, cfg: LedgerConfig = FULL) -> DataFrame:
     """Accepted kept rows with typed fields, quarantined rows removed."""
     return flat.where(row_is_valid(cfg)).select(

@@ -28,3 +28,4 @@ class LedgerInputs:
 def load_inputs(spark: SparkSession, base: str, names: tuple[str, ...] = TABLE_NAMES) -> LedgerInputs:
     """Lazily open the named tables of ``base``; nothing is read until an action."""
     return LedgerInputs(**{n: read_table(spark, base, n) for n in names})
+
