@@ -34,9 +34,11 @@ def global_rank(
     rank_col: str = "rank",
     before_col: str = "before",
     partitions: int | None = None,
+    total_col: str | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order`` and, with ``value``,
-    the exact sum of ``value`` over all rows ahead of it.
+    the exact sum of ``value`` over all rows ahead of it (and, with
+    ``total_col``, over all rows).
 
     ``order`` must be a total order (end it with a unique key) so that the
     result is deterministic.
@@ -55,13 +57,17 @@ def global_rank(
     parts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.sum("_units").alias("_s"))
     # One row per partition: a table whose size is the partition count.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = parts.select(
         "_part",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
         F.coalesce(F.sum("_s").over(earlier), F.lit(0).cast("decimal(38,0)")).alias("_s_before"),
+        F.sum("_s").over(everything).alias("_s_total"),
     )
     out = local.join(F.broadcast(offsets), "_part")
     out = out.withColumn(rank_col, (F.col("_n_before") + F.col("_pos")).cast("bigint"))
     if value is not None:
         out = out.withColumn(before_col, units_to_money(F.col("_s_before") + F.col("_cum") - F.col("_units")))
-    return out.drop("_part", "_units", "_pos", "_cum", "_n_before", "_s_before")
+        if total_col:
+            out = out.withColumn(total_col, units_to_money("_s_total"))
+    return out.drop("_part", "_units", "_pos", "_cum", "_n_before", "_s_before", "_s_total")

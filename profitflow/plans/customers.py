@@ -60,8 +60,9 @@ def account_identity_clusters(
     by many accounts adds one edge per account instead of all their pairs.
     Labels spread by alternating min-propagation (account -> name -> account);
     each round is two joins and two aggregates over the edge list, and the
-    loop stops when a round changes no label.  Lineage is cut with
-    ``checkpoint`` every few rounds.
+    loop stops when a round changes no label.  Each round's labels are
+    written with ``checkpoint`` (in the session's checkpoint folder), which
+    cuts the lineage and lets the convergence test read them back cheaply.
     """
     pairs = account_name_pairs(sales_report, flat_sales, cfg)
     accounts = pairs.where(F.col("account_number").isNotNull()).select("account_number").distinct()
@@ -71,7 +72,7 @@ def account_identity_clusters(
         .distinct()
     )
     labels = accounts.withColumn("cluster_id", F.col("account_number"))
-    for round_no in range(max_rounds):
+    for _ in range(max_rounds):
         per_key = edges.join(labels, "account_number").groupBy("key").agg(F.min("cluster_id").alias("_key_label"))
         pulled = edges.join(per_key, "key").groupBy("account_number").agg(F.min("_key_label").alias("_new"))
         updated = labels.join(pulled, "account_number", "left").select(
@@ -79,7 +80,7 @@ def account_identity_clusters(
             F.least(F.col("cluster_id"), F.coalesce(F.col("_new"), F.col("cluster_id"))).alias("cluster_id"),
             (F.col("_new") < F.col("cluster_id")).alias("_changed"),
         )
-        updated = updated.checkpoint() if round_no % 4 == 3 else updated.persist()
+        updated = updated.checkpoint()
         changed = updated.where(F.col("_changed")).limit(1).count() > 0
         labels = updated.select("account_number", "cluster_id")
         if not changed:

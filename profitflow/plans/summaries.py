@@ -391,9 +391,10 @@ def customer_abc_class(ledger: DataFrame) -> DataFrame:
     g = ledger.where(F.col("account_number").isNotNull()).groupBy("account_number").agg(
         sum0("line_income").alias("income")
     )
-    ranked = global_rank(g, [F.col("income").desc(), F.col("account_number").asc()], value="income")
-    # One scalar: the sum over all accounts, as a subquery of the grouped table.
-    total = g.agg(sum0("income")).scalar()
+    ranked = global_rank(
+        g, [F.col("income").desc(), F.col("account_number").asc()], value="income", total_col="_total"
+    )
+    total = F.col("_total")
     cls = (
         F.when(total <= 0, F.lit("C"))
         .when(F.col("before") < total * 0.8, F.lit("A"))
