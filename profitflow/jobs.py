@@ -344,3 +344,17 @@ def customer_segments_kmeans(spark: SparkSession, base: str) -> DataFrame:
     from profitflow.plans import models
 
     return models.customer_segments_kmeans(full_ledger(spark, base), 4, 42, FULL)
+
+
+# -- further month-end views ----------------------------------------------------------
+
+def vat_by_month_currency(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.vat_by_month_currency(full_ledger(spark, base))
+
+
+def gross_margin_by_salesperson(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.gross_margin_by_salesperson(full_ledger(spark, base))
+
+
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    return report_checks.quarantine_summary(read_table(spark, base, "sales_report"), FULL)

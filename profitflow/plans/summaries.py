@@ -515,3 +515,38 @@ WHERE real_cost IS NULL AND NOT coalesce(starts_with(product_id, 'LAB'), false)
 """
 
 
+
+
+# -- further month-end views ----------------------------------------------------
+
+def vat_by_month_currency(ledger: DataFrame) -> DataFrame:
+    """VAT per month and currency, in that currency's unit: the figures of a monthly VAT return."""
+    rows = ledger.where(F.col("sale_date").isNotNull())
+    return rows.groupBy(month_start("sale_date").alias("month"), "currency").agg(
+        sum0("vat").alias("vat"), sum0(F.when(F.col("vat") < 0, F.col("vat"))).alias("credited_vat"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
+VAT_BY_MONTH_CURRENCY_SQL = f"""
+SELECT date_trunc('month', sale_date)::DATE AS month, currency, {sql_sum0('vat')} AS vat,
+       {sql_sum0('CASE WHEN vat < 0 THEN vat END')} AS credited_vat, count(*) AS lines
+FROM ledger_full WHERE sale_date IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def gross_margin_by_salesperson(ledger: DataFrame) -> DataFrame:
+    """Gross profit, income and margin per salesperson and month, for commission on profit."""
+    rows = ledger.where(F.col("sale_date").isNotNull() & F.col("salesperson").isNotNull())
+    g = rows.groupBy(month_start("sale_date").alias("month"), "salesperson").agg(
+        sum0("line_income").alias("income"), sum0("gross_profit").alias("gross_profit"), F.count(F.lit(1)).alias("lines")
+    )
+    return g.withColumn("margin", F.try_divide(F.col("gross_profit"), F.col("income")))
+
+
+GROSS_MARGIN_BY_SALESPERSON_SQL = f"""
+SELECT month, salesperson, income, gross_profit, lines, gross_profit / nullif(income, 0) AS margin FROM (
+  SELECT date_trunc('month', sale_date)::DATE AS month, salesperson, {sql_sum0('line_income')} AS income,
+         {sql_sum0('gross_profit')} AS gross_profit, count(*) AS lines
+  FROM ledger_full WHERE sale_date IS NOT NULL AND salesperson IS NOT NULL GROUP BY 1, 2)
+"""
