@@ -71,3 +71,40 @@ def global_rank(
         if total_col:
             out = out.withColumn(total_col, units_to_money("_s_total"))
     return out.drop("_part", "_units", "_pos", "_cum", "_n_before", "_s_before", "_s_total")
+
+
+def number_within(
+    df: DataFrame,
+    key: str,
+    order_col: str,
+    position_col: str = "position",
+    next_col: str = "next_value",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number rows within each ``key`` by ``order_col`` (1-based) and add the next row's ``order_col``.
+
+    Rows are range-partitioned on (key, order), so a key with very many rows
+    spans several tasks.  Each task numbers its own rows; a table with one row
+    per (key, partition) carries the counts and first values across partition
+    boundaries.  ``order_col`` must be unique within a key.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(key), F.col(order_col)).withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy("_part", key).orderBy(order_col)
+    local = ranged.withColumn("_pos", F.row_number().over(w)).withColumn("_next", F.lead(order_col).over(w))
+    segments = local.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_first"))
+    # One row per (key, partition) the key spans: at most the partition count per key.
+    by_key = Window.partitionBy(key).orderBy("_part")
+    offsets = segments.select(
+        key,
+        "_part",
+        F.coalesce(F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(by_key).alias("_next_first"),
+    )
+    out = local.join(offsets, [key, "_part"])
+    return out.select(
+        *[c for c in df.columns],
+        (F.col("_before") + F.col("_pos")).cast("int").alias(position_col),
+        F.coalesce(F.col("_next"), F.col("_next_first")).alias(next_col),
+    )

@@ -20,6 +20,7 @@ from profitflow.functions import (
     sum0,
 )
 from profitflow.operators import duplicate_rows
+from profitflow.operators.ranking import number_within
 from profitflow.plans.ledger_basic import FLAT_LINE_COLUMNS
 from profitflow.plans.ledger_full import LEDGER_FULL_COLUMNS
 from profitflow.plans.report import is_detail_row
@@ -196,16 +197,13 @@ def flat_sales_validation(flat_sales: DataFrame, cfg: LedgerConfig = BASIC) -> D
 
 
 def product_cost_history(product_costs: DataFrame) -> DataFrame:
-    """Every cost row with its version number per product, the current one marked."""
-    w = Window.partitionBy("product_id").orderBy("line_no")
-    out = product_costs.select(
-        "product_id",
-        "line_no",
-        F.row_number().over(w).cast("int").alias("version"),
-        "real_cost",
-        F.lead("line_no").over(w).alias("next_line_no"),
-    )
-    return out.select(
+    """Every cost row with its version number per product, the current one marked.
+
+    Versions are numbered with ``number_within``, which spreads a product with
+    very many rows over several tasks instead of one window partition.
+    """
+    numbered = number_within(product_costs, "product_id", "line_no", "version", "next_line_no")
+    return numbered.select(
         "product_id", "line_no", "version", "real_cost", F.col("next_line_no").isNull().alias("is_current"),
         "next_line_no",
     )

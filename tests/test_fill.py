@@ -40,3 +40,14 @@ def test_fill_does_not_depend_on_partitioning(spark):
     a = forward_fill(df.repartition(1), ["a", "b"], "f", "line", chunk_rows=13).collect()
     b = forward_fill(df.repartition(7), ["a", "b"], "f", "line", chunk_rows=13).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_number_within_spans_partitions(spark):
+    from profitflow.operators.ranking import number_within
+
+    # A made-up table where one key holds most rows, so it spans partitions.
+    rows = [("hot", i) for i in range(1, 301)] + [("a", 5), ("a", 2), ("b", 7)]
+    df = spark.createDataFrame(rows, "k string, n bigint")
+    got = {(r.k, r.n): (r.position, r.next_value) for r in number_within(df, "k", "n", partitions=7).collect()}
+    assert got[("hot", 1)] == (1, 2) and got[("hot", 150)] == (150, 151) and got[("hot", 300)] == (300, None)
+    assert got[("a", 2)] == (1, 5) and got[("a", 5)] == (2, None) and got[("b", 7)] == (1, None)
