@@ -15,7 +15,19 @@ from profitflow.config import BASIC, FULL
 from profitflow.plans import analytics, audits, customers, lookups, report, report_checks, summaries, timeseries
 from profitflow.plans import ledger_basic as lb
 from profitflow.plans import ledger_full as lf
-from profitflow.sources import load_inputs, read_table
+from profitflow.session import prepare_session
+from profitflow.sources import load_inputs as _load_inputs
+from profitflow.sources import read_table as _read_table
+
+
+def load_inputs(spark: SparkSession, base: str, names: tuple[str, ...]):
+    """The named raw tables of ``base``, on a session prepared for the jobs."""
+    return _load_inputs(prepare_session(spark), base, names)
+
+
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One raw table of ``base``, on a session prepared for the jobs."""
+    return _read_table(prepare_session(spark), base, name)
 
 
 def full_ledger(spark: SparkSession, base: str) -> DataFrame:

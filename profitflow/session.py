@@ -38,6 +38,27 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Apply ``JOB_SETTINGS`` and make sure checkpoints have a folder.
+
+    The folder is the session's ``spark.checkpoint.dir``.  Only when none is
+    configured and Spark runs in local mode (tests, a laptop) is a fresh
+    temporary folder used; on a cluster an unset folder is an error.
+    """
+    apply_job_settings(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+            import tempfile
+
+            shared = tempfile.mkdtemp(prefix="profitflow-checkpoints-")
+        sc.setCheckpointDir(shared)
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
