@@ -102,16 +102,34 @@ def enrich_full(
     )
 
 
-def allocate_full(enriched: DataFrame, cfg: LedgerConfig = FULL, by_file: bool = False) -> DataFrame:
-    """Income, credit notes, labour cost, gross profit, quantity filter and VAT."""
-    k = F.lit(cfg.vat_factor)
+def _with_income(enriched: DataFrame, cfg: LedgerConfig) -> DataFrame:
     usd = F.col("currency") == cfg.usd
-    income = F.when(usd, F.col("usd_amount") / k).otherwise(F.try_divide("sales_amount", "fx_rate"))
-    with_income = enriched.withColumn("income", income)
+    income = F.when(usd, F.col("usd_amount") / F.lit(cfg.vat_factor)).otherwise(F.try_divide("sales_amount", "fx_rate"))
+    return enriched.withColumn("income", income)
+
+
+def allocate_full(
+    enriched: DataFrame,
+    cfg: LedgerConfig = FULL,
+    by_file: bool = False,
+    dropped: DataFrame | None = None,
+) -> DataFrame:
+    """Income, credit notes, labour cost, gross profit, quantity filter and VAT.
 
+    ``enriched`` holds the lines that stay in the ledger; ``dropped`` the
+    distinct enriched zero- or blank-quantity lines, which the ledger drops
+    but which still count in their invoice's total.  Without ``dropped``,
+    ``enriched`` must hold every line and the quantity filter is applied here.
+    """
+    k = F.lit(cfg.vat_factor)
+    usd = F.col("currency") == cfg.usd
     keys = (["report_file"] if by_file else []) + ["txn_number"]
+    with_income = _with_income(enriched, cfg)
     usd_lines = with_income.where(usd)
-    totals = usd_lines.groupBy(*keys).agg(F.coalesce(exact_sum("sales_amount"), F.lit(0.0)).alias("_total"))
+    counted = usd_lines.select(*keys, "sales_amount")
+    if dropped is not None:
+        counted = counted.unionByName(dropped.where(usd).select(*keys, "sales_amount"))
+    totals = counted.groupBy(*keys).agg(F.coalesce(exact_sum("sales_amount"), F.lit(0.0)).alias("_total"))
     usd_part = usd_lines.join(totals, keys, "left").withColumn(
         "line_income", F.try_divide("sales_amount", "_total") * F.col("income")
     )
@@ -140,10 +158,19 @@ def ledger_full(
     cfg: LedgerConfig = FULL,
     by_file: bool = False,
 ) -> DataFrame:
-    """One row per distinct sales line with income, gross profit and VAT (USD)."""
-    lines = full_lines(sales_report, cfg, by_file)
-    enriched = enrich_full(lines, usd_invoices, fx_rates, product_costs, cfg)
-    return allocate_full(enriched, cfg, by_file)
+    """One row per distinct sales line with income, gross profit and VAT (USD).
+
+    Lines with a non-zero quantity and lines with a zero or blank one are
+    disjoint, so each set is de-duplicated on its own: the ledger's lines
+    pass through one distinct, and only the few dropped lines take a second,
+    small one for the invoice totals.
+    """
+    cols = (["report_file"] if by_file else []) + LINE_COLUMNS
+    lines = accepted_report_lines(sales_report, cfg).select(*cols)
+    kept_quantity = F.coalesce(F.col("quantity"), F.lit(0.0)) != 0
+    kept = enrich_full(lines.where(kept_quantity).distinct(), usd_invoices, fx_rates, product_costs, cfg)
+    dropped = enrich_full(lines.where(~kept_quantity).distinct(), usd_invoices, fx_rates, product_costs, cfg)
+    return allocate_full(kept, cfg, by_file, dropped=dropped)
 
 
 def invoice_totals(
