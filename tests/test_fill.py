@@ -51,3 +51,17 @@ def test_number_within_spans_partitions(spark):
     got = {(r.k, r.n): (r.position, r.next_value) for r in number_within(df, "k", "n", partitions=7).collect()}
     assert got[("hot", 1)] == (1, 2) and got[("hot", 150)] == (150, 151) and got[("hot", 300)] == (300, None)
     assert got[("a", 2)] == (1, 5) and got[("a", 5)] == (2, None) and got[("b", 7)] == (1, None)
+
+
+def test_early_parse_equals_flatten_then_parse(spark, data_dir):
+    import os
+
+    from profitflow.plans.report import accepted_report_lines, flatten_report, parsed_report_lines
+    from profitflow.sources import read_table
+
+    report = read_table(spark, os.path.join(data_dir, "odd"), "sales_report")
+    cols = ["report_file", "line_no", "sale_date", "txn_number", "location", "quantity", "sales_amount",
+            "account_number", "account_name", "product_id", "product_name"]
+    a = accepted_report_lines(report).select(*cols)
+    b = parsed_report_lines(flatten_report(report)).select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
