@@ -2,11 +2,15 @@
 
 The ledger is written as a parquet table first and everything after reads
 that table back, so the expensive plan runs once and its lineage is cut at
-a durable folder.
+a durable folder.  Each run writes into a new folder ``run-<time>-<id>``
+below the output folder; the newest run replaces earlier ones for readers
+(``latest_run``), and nothing already written is removed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,8 +33,25 @@ class FullRunOutputs:
     current_costs_table: str
 
 
-def full_run_outputs(out_dir: str) -> FullRunOutputs:
-    o = out_dir.rstrip("/")
+def new_run_folder(out_dir: str) -> str:
+    """A fresh folder below ``out_dir`` for one run; names sort by start time."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{out_dir.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The newest run folder below ``out_dir``, or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("run-"))
+    return f"{out_dir.rstrip('/')}/{names[-1]}" if names else None
+
+
+def full_run_outputs(run_dir: str) -> FullRunOutputs:
+    o = run_dir.rstrip("/")
     return FullRunOutputs(
         ledger_table=f"{o}/ledger_full",
         ledger_csv=f"{o}/ledger_full_csv",
@@ -44,12 +65,12 @@ def full_run_outputs(out_dir: str) -> FullRunOutputs:
 def run_full_ledger(spark: SparkSession, base: str, out_dir: str) -> FullRunOutputs:
     """Build the full-profile ledger of ``base`` and write it with its hand-off files.
 
-    Writes, replacing earlier outputs: the quarantine of rejected report
+    Writes into a new run folder below ``out_dir``: the quarantine of rejected report
     rows (with the failing field), the cleaned register and current costs,
     the ledger table, the ledger CSV (header, blank for missing) and the
     missing-cost CSV (``product_id,line_count``).
     """
-    out = full_run_outputs(out_dir)
+    out = full_run_outputs(new_run_folder(out_dir))
     i = load_inputs(spark, base, ("sales_report", "usd_invoices", "fx_rates", "product_costs"))
     write_table(sales_report_validation(i.sales_report, FULL), out.quarantine_table)
     write_table(lookups.usd_register_clean(i.usd_invoices, FULL), out.register_table)
@@ -74,7 +95,7 @@ def run_basic_ledger(spark: SparkSession, base: str, out_dir: str) -> BasicRunOu
 
     The ledger CSV prints missing values as ``NA``.
     """
-    o = out_dir.rstrip("/")
+    o = new_run_folder(out_dir)
     out = BasicRunOutputs(
         duplicates_table=f"{o}/flat_sales_duplicates",
         ledger_table=f"{o}/ledger_basic",

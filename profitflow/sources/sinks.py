@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a parquet table at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new parquet table at ``path``; an existing path is an error.
+
+    Nothing that is already there is removed: a newer table goes to a new
+    path (see ``profitflow.runs``).
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, null_value: str = "", single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header line, replacing what was at ``path``.
+    """Write ``df`` as CSV with a header line into the new folder ``path``.
 
     ``null_value`` is what a missing cell prints as: empty for the full
     profile, ``NA`` for the basic one.  ``single_file`` coalesces to one part
@@ -22,7 +26,7 @@ def write_csv(df: DataFrame, path: str, null_value: str = "", single_file: bool
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", null_value)
         .option("emptyValue", "")

@@ -30,3 +30,15 @@ def test_basic_run_writes_na_for_missing(spark, data_dir, scratch_dir):
     text = spark.read.text(out.ledger_csv)
     assert text.where(F.col("value").contains(",NA,") | F.col("value").endswith(",NA")).count() > 0
     assert spark.read.parquet(out.duplicates_table).count() >= 0
+
+
+def test_a_second_run_adds_a_newer_folder(spark, data_dir, scratch_dir):
+    from profitflow.runs import latest_run
+
+    base = os.path.join(data_dir, "sf0.001")
+    target = os.path.join(scratch_dir, "twice")
+    first = run_full_ledger(spark, base, target)
+    second = run_full_ledger(spark, base, target)
+    assert first.ledger_table != second.ledger_table
+    assert latest_run(spark, target) == os.path.dirname(second.ledger_table)
+    assert spark.read.parquet(first.ledger_table).count() == spark.read.parquet(second.ledger_table).count()
