@@ -39,13 +39,17 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply ``JOB_SETTINGS`` and make sure checkpoints have a folder.
+    """Apply ``JOB_SETTINGS`` and make sure checkpoints have a folder."""
+    return ensure_checkpoint_dir(apply_job_settings(spark))
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> SparkSession:
+    """Make sure checkpoints have a folder; other settings stay as they are.
 
     The folder is the session's ``spark.checkpoint.dir``.  Only when none is
     configured and Spark runs in local mode (tests, a laptop) is a fresh
     temporary folder used; on a cluster an unset folder is an error.
     """
-    apply_job_settings(spark)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
