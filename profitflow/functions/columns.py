@@ -155,15 +155,23 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(_col(c), "month")
 
 
+def money_units(c: Column | str, scale: int = SUM_SCALE) -> Column:
+    """A money value as a whole count of 10^-scale units, rounded half up, for amounts of any size.
+
+    The fraction is taken off in double arithmetic: ``floor`` would return a
+    bigint and cut every value beyond its range.
+    """
+    shifted = _col(c).cast("double") * (10**scale) + 0.5
+    return (shifted - F.pmod(shifted, F.lit(1.0))).cast("decimal(38,0)")
+
+
 def exact_sum(c: Column | str, scale: int = SUM_SCALE) -> Column:
     """Sum of values rounded to ``scale`` decimals, added exactly as decimals.
 
     Double sums depend on the order rows are added in; this one does not, so a
     total is the same on any cluster layout.  Null when every value is null.
     """
-    factor = 10**scale
-    units = F.floor(_col(c) * factor + 0.5).cast("decimal(38,0)")
-    return F.sum(units).cast("double") / factor
+    return F.sum(money_units(c, scale)).cast("double") / 10**scale
 
 
 def sum0(c: Column | str, scale: int = SUM_SCALE) -> Column:

@@ -4,6 +4,10 @@ A window with an ORDER BY but no PARTITION BY moves every row to one
 partition.  Here the rows are range-partitioned on the ordering instead;
 each range partition numbers and sums its own rows, and a table of one row
 per partition supplies the count and sum of all partitions before it.
+
+Range bounds are drawn from a sample each time a plan runs, so the partitioned
+rows are written with ``checkpoint`` first: numbering and offsets then read the
+same partitions, whatever columns either needs.
 """
 
 from __future__ import annotations
@@ -13,13 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitflow.functions.columns import SUM_SCALE
-
-
-def money_units(c: Column | str, scale: int = SUM_SCALE) -> Column:
-    """A money value as an exact count of 10^-scale units (decimal)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.floor(col * (10**scale) + 0.5).cast("decimal(38,0)")
+from profitflow.functions.columns import SUM_SCALE, money_units
 
 
 def units_to_money(c: Column | str, scale: int = SUM_SCALE) -> Column:
@@ -45,7 +43,7 @@ def global_rank(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     if value is not None:
         ranged = ranged.withColumn("_units", F.coalesce(money_units(value), F.lit(0).cast("decimal(38,0)")))
     else:
@@ -90,7 +88,7 @@ def number_within(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key), F.col(order_col)).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, key, order_col).withColumn("_part", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_part", key).orderBy(order_col)
     local = ranged.withColumn("_pos", F.row_number().over(w)).withColumn("_next", F.lead(order_col).over(w))
     segments = local.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_first"))
@@ -102,7 +100,8 @@ def number_within(
         F.coalesce(F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.lead("_first").over(by_key).alias("_next_first"),
     )
-    out = local.join(offsets, [key, "_part"])
+    offsets = offsets.withColumnRenamed(key, "_key").withColumnRenamed("_part", "_in")
+    out = local.join(offsets, (F.col("_part") == F.col("_in")) & F.col(key).eqNullSafe(F.col("_key")))
     return out.select(
         *[c for c in df.columns],
         (F.col("_before") + F.col("_pos")).cast("int").alias(position_col),

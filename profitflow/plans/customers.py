@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from profitflow.config import FULL, LedgerConfig
 from profitflow.functions import is_credit_note, month_start, sum0
+from profitflow.operators.components import connected_components
 from profitflow.plans.report import is_customer_header
 
 
@@ -48,43 +49,24 @@ def name_key(c) -> F.Column:
     return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
-def account_identity_clusters(
-    sales_report: DataFrame,
-    flat_sales: DataFrame,
-    cfg: LedgerConfig = FULL,
-    max_rounds: int = 64,
-) -> DataFrame:
+def account_identity_clusters(sales_report: DataFrame, flat_sales: DataFrame, cfg: LedgerConfig = FULL) -> DataFrame:
     """Connected components of the account-name graph, labelled by the smallest account.
 
     Accounts link to name keys, never to each other directly, so a name shared
     by many accounts adds one edge per account instead of all their pairs.
-    Labels spread by alternating min-propagation (account -> name -> account);
-    each round is two joins and two aggregates over the edge list, and the
-    loop stops when a round changes no label.  Each round's labels are
-    written with ``checkpoint`` (in the session's checkpoint folder), which
-    cuts the lineage and lets the convergence test read them back cheaply.
+    Nodes are accounts marked ``a`` and names marked ``n``, so a component's
+    smallest node is always an account.
     """
-    pairs = account_name_pairs(sales_report, flat_sales, cfg)
-    accounts = pairs.where(F.col("account_number").isNotNull()).select("account_number").distinct()
-    edges = (
-        pairs.where(F.col("account_number").isNotNull() & F.col("name").isNotNull())
-        .select("account_number", name_key("name").alias("key"))
-        .distinct()
+    pairs = account_name_pairs(sales_report, flat_sales, cfg).where(F.col("account_number").isNotNull())
+    accounts = pairs.select("account_number").distinct()
+    edges = pairs.where(F.col("name").isNotNull()).select(
+        F.concat(F.lit("a"), "account_number").alias("account"), F.concat(F.lit("n"), name_key("name")).alias("key")
+    )
+    found = connected_components(edges, "account", "key").where(F.col("node").startswith("a"))
+    named = found.select(F.substring("node", 2, 2**31 - 1).alias("account_number"), F.substring("component", 2, 2**31 - 1).alias("_found"))
+    labels = accounts.join(named, "account_number", "left").select(
+        "account_number", F.coalesce("_found", "account_number").alias("cluster_id")
     )
-    labels = accounts.withColumn("cluster_id", F.col("account_number"))
-    for _ in range(max_rounds):
-        per_key = edges.join(labels, "account_number").groupBy("key").agg(F.min("cluster_id").alias("_key_label"))
-        pulled = edges.join(per_key, "key").groupBy("account_number").agg(F.min("_key_label").alias("_new"))
-        updated = labels.join(pulled, "account_number", "left").select(
-            "account_number",
-            F.least(F.col("cluster_id"), F.coalesce(F.col("_new"), F.col("cluster_id"))).alias("cluster_id"),
-            (F.col("_new") < F.col("cluster_id")).alias("_changed"),
-        )
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count() > 0
-        labels = updated.select("account_number", "cluster_id")
-        if not changed:
-            break
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster_id").select("account_number", "cluster_id", "cluster_size")
 

@@ -3,8 +3,9 @@
 The ledger is written as a parquet table first and everything after reads
 that table back, so the expensive plan runs once and its lineage is cut at
 a durable folder.  Each run writes into a new folder ``run-<time>-<id>``
-below the output folder; the newest run replaces earlier ones for readers
-(``latest_run``), and nothing already written is removed.
+below the output folder.  A marker file is written last, and the newest run
+that has one replaces earlier ones for readers (``latest_run``), so a run that
+stopped half-way never becomes current.  Nothing already written is removed.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from profitflow.plans.report import sales_report_validation
 from profitflow.sources import load_inputs, write_csv, write_table
 
 
+#: The marker file of a complete run.
+COMPLETE = "_COMPLETE"
+
+
 @dataclass(frozen=True)
 class FullRunOutputs:
     ledger_table: str
@@ -35,18 +40,25 @@ class FullRunOutputs:
 
 def new_run_folder(out_dir: str) -> str:
     """A fresh folder below ``out_dir`` for one run; names sort by start time."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{out_dir.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def finish_run(spark: SparkSession, run_dir: str) -> None:
+    """Mark a run as complete; call it after everything else is written."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{run_dir}/{COMPLETE}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
 def latest_run(spark: SparkSession, out_dir: str) -> str | None:
-    """The newest run folder below ``out_dir``, or None."""
+    """The newest complete run folder below ``out_dir``, or None."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("run-"))
+    found = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("run-")]
+    names = sorted(p.getName() for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, COMPLETE)))
     return f"{out_dir.rstrip('/')}/{names[-1]}" if names else None
 
 
@@ -70,7 +82,8 @@ def run_full_ledger(spark: SparkSession, base: str, out_dir: str) -> FullRunOutp
     the ledger table, the ledger CSV (header, blank for missing) and the
     missing-cost CSV (``product_id,line_count``).
     """
-    out = full_run_outputs(new_run_folder(out_dir))
+    run_dir = new_run_folder(out_dir)
+    out = full_run_outputs(run_dir)
     i = load_inputs(spark, base, ("sales_report", "usd_invoices", "fx_rates", "product_costs"))
     write_table(sales_report_validation(i.sales_report, FULL), out.quarantine_table)
     write_table(lookups.usd_register_clean(i.usd_invoices, FULL), out.register_table)
@@ -79,6 +92,7 @@ def run_full_ledger(spark: SparkSession, base: str, out_dir: str) -> FullRunOutp
     ledger = spark.read.parquet(out.ledger_table)
     write_csv(ledger, out.ledger_csv, null_value="")
     write_csv(summaries.missing_costs_full(ledger), out.missing_costs_csv, null_value="", single_file=True)
+    finish_run(spark, run_dir)
     return out
 
 
@@ -108,4 +122,5 @@ def run_basic_ledger(spark: SparkSession, base: str, out_dir: str) -> BasicRunOu
     ledger = spark.read.parquet(out.ledger_table)
     write_csv(ledger, out.ledger_csv, null_value="NA")
     write_csv(summaries.missing_costs_basic(ledger, BASIC), out.missing_costs_csv, null_value="NA", single_file=True)
+    finish_run(spark, o)
     return out

@@ -21,10 +21,11 @@ def write_csv(df: DataFrame, path: str, null_value: str = "", single_file: bool
     """Write ``df`` as CSV with a header line into the new folder ``path``.
 
     ``null_value`` is what a missing cell prints as: empty for the full
-    profile, ``NA`` for the basic one.  ``single_file`` coalesces to one part
-    file; use it only for outputs known to be small, such as a summary.
+    profile, ``NA`` for the basic one.  ``single_file`` gathers the finished rows
+    in one part file; use it only for outputs known to be small, such as a
+    summary.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode("errorifexists")
         .option("header", True)
