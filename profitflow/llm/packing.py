@@ -174,5 +174,6 @@ def pack_documents(
     unique but not consecutive; offsets within a sequence are gapless from 0.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    dealt = docs.select("doc_id", "text", F.rand(seed).alias("_order")).repartition("_order").sortWithinPartitions("_order")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.rand(seed).alias("_order"))
+    dealt = rows.repartition("_order").sortWithinPartitions("_order")
     return dealt.select("doc_id", "text").mapInArrow(_packer(tokenizer_file, length, end_id, group_size), PIECES_SCHEMA)

@@ -118,7 +118,9 @@ def fit_vote_model(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 20
     that are mostly right keep rare votes finite; a vote never counts against
     its own meaning, so the classes cannot swap.
     """
-    rules = len(patterns[0][0]) if patterns else 0
+    if not patterns:
+        return 0.0, []
+    rules = len(patterns[0][0])
     votes = np.array([p for p, _ in patterns], int).reshape(-1, rules)
     weight = np.array([n for _, n in patterns], float)
     values = (-1, 0, 1)
