@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,29 +39,35 @@ class ChunkCache:
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
-        from tokenizers.processors import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.tokenizer.post_processor = ByteLevel(trim_offsets=False)
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, at in vocabulary.items():  # written with one character for each byte
+            self.token_bytes[at] = len(token)
         self.ids: dict[str, bytes] = {}
 
     def learn(self, chunks: list[str]) -> None:
-        """Encode new chunks: those of white space and a word as one running text, which costs least."""
+        """Encode new chunks: those of white space and a word as running text, which costs least.
+
+        Every token stands for a fixed number of bytes, which tells where in the
+        ids one chunk ends and the next begins.
+        """
         words = [c for c in chunks if c[0].isspace() and not c[-1].isspace()]
         rest = [c for c in chunks if not (c[0].isspace() and not c[-1].isspace())]
-        if words:
-            got = self.tokenizer.encode("".join(words), add_special_tokens=False)
-            ids = np.array(got.ids, "<u4").tobytes()
-            token_ends = np.array(got.offsets)[:, 1]
-            cuts = np.searchsorted(token_ends, np.cumsum([len(c) for c in words]), side="right") * ID_BYTES
-            start = 0
-            for chunk, cut in zip(words, cuts.tolist()):
-                self.ids[chunk] = ids[start:cut]
+        runs = ["".join(words[at : at + 200]) for at in range(0, len(words), 200)]
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        if runs:
+            ids = np.concatenate([np.array(got.ids, "<u4") for got in encode(runs)])
+            cuts = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(c.encode()) for c in words]), side="right")
+            data, start = ids.tobytes(), 0
+            for chunk, cut in zip(words, (cuts * ID_BYTES).tolist()):
+                self.ids[chunk] = data[start:cut]
                 start = cut
-        for chunk, got in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+        for chunk, got in zip(rest, encode(rest)):
             self.ids[chunk] = np.array(got.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
