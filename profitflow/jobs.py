@@ -73,8 +73,8 @@ def flat_sales_clean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invoice_totals(spark: SparkSession, base: str) -> DataFrame:
-    i = load_inputs(spark, base, ("sales_report", "usd_invoices", "fx_rates", "product_costs"))
-    return lf.invoice_totals(i.sales_report, i.usd_invoices, i.fx_rates, i.product_costs, FULL)
+    i = load_inputs(spark, base, ("sales_report", "fx_rates"))
+    return lf.invoice_totals(i.sales_report, i.fx_rates, FULL)
 
 
 # -- full-ledger reports -------------------------------------------------------

@@ -6,13 +6,13 @@ Plan, in the order the rules apply:
   kept rows that strict parsing rejects;
 * parse, recode and de-duplicate the lines (one ``distinct``: the lookups are
   made unique per key first, so the joins cannot create new duplicates);
-* attach the first USD register row per invoice number, the day's rates (a
-  day with two rates gives two lines) and the current product cost;
+* attach the day's rates (a day with two rates gives two lines), the first USD
+  register row per invoice number and the current product cost;
 * convert to USD, share a USD invoice across its lines by their local amounts,
   apply credit notes and labour, drop zero-quantity lines and add VAT.
 
-Only USD lines need the invoice total, so only they are shuffled by invoice
-number; local-currency lines pass through without that exchange.
+Invoice totals are added to the register rows, which are then joined to the
+lines once; both uses of the lines share one flattening and de-duplication.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitflow.config import FULL, LedgerConfig
-from profitflow.functions import default_currency, exact_sum, is_credit_note, is_labour
+from profitflow.functions import default_currency, is_credit_note, is_labour, sum0
 from profitflow.plans.lookups import current_product_costs, fx_rates_clean, usd_register_clean
 from profitflow.plans.report import accepted_report_lines
 from profitflow.plans.sqltext import load_sql
@@ -60,94 +60,33 @@ LEDGER_FULL_SCHEMA = (
 
 
 def full_lines(report: DataFrame, cfg: LedgerConfig = FULL, by_file: bool = False) -> DataFrame:
-    """Distinct accepted report lines with typed fields.
+    """Distinct accepted report lines with typed fields, and whether the ledger keeps them.
 
-    With ``by_file`` the report file is part of each line, so lines are only
-    merged within a file (the ledger of each file on its own).
+    ``_kept`` is false for lines with a zero or blank quantity, which still
+    count in their invoice's total.  It is an aggregate of the de-duplication,
+    so a filter on it stays above that step and every use of the lines shares
+    one evaluation.  With ``by_file`` the report file is part of each line, so
+    lines are only merged within a file (the ledger of each file on its own).
     """
     cols = (["report_file"] if by_file else []) + LINE_COLUMNS
-    return accepted_report_lines(report, cfg).select(*cols).distinct()
+    lines = accepted_report_lines(report, cfg).where(F.col("txn_number").isNotNull())
+    return lines.groupBy(*cols).agg(F.max(F.coalesce("quantity", F.lit(0.0)) != 0).alias("_kept"))
 
 
-def enrich_full(
-    lines: DataFrame,
-    usd_invoices: DataFrame,
-    fx_rates: DataFrame,
-    product_costs: DataFrame,
-    cfg: LedgerConfig = FULL,
-) -> DataFrame:
-    """Lines with register amount, currency, rate and current cost attached."""
-    register = usd_register_clean(usd_invoices, cfg).select(
-        F.col("inv_num").alias("_inv_num"), "usd_amount", F.col("currency").alias("_register_currency")
-    )
-    # Accepted lines always carry a number, so plain equality equals the
-    # null-safe match here and keeps the join a plain hash/sort-merge join.
-    with_usd = lines.join(register, lines["txn_number"] == register["_inv_num"], "left")
-    with_usd = with_usd.withColumn("currency", default_currency("_register_currency", cfg)).drop(
-        "_inv_num", "_register_currency"
-    )
+def with_rates(lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Lines with the rates of their day; a day with two rates gives two lines."""
     # One rate row per calendar day at most a few: a fixed-size table.
-    rates = F.broadcast(
-        fx_rates_clean(fx_rates).select(F.col("rate_date").alias("_rate_date"), "fx_rate")
-    )
-    with_rate = with_usd.join(rates, with_usd["sale_date"].eqNullSafe(rates["_rate_date"]), "left").drop(
-        "_rate_date"
-    )
-    costs = current_product_costs(product_costs).select(
-        F.col("product_id").alias("_cost_product_id"), "real_cost"
-    )
-    # Cost ids are never null, so plain equality equals the null-safe match.
-    return with_rate.join(costs, with_rate["product_id"] == costs["_cost_product_id"], "left").drop(
-        "_cost_product_id"
-    )
-
+    rates = F.broadcast(fx_rates_clean(fx_rates).select(F.col("rate_date").alias("_rate_date"), "fx_rate"))
+    return lines.join(rates, lines["sale_date"].eqNullSafe(rates["_rate_date"]), "left").drop("_rate_date")
 
-def _with_income(enriched: DataFrame, cfg: LedgerConfig) -> DataFrame:
-    usd = F.col("currency") == cfg.usd
-    income = F.when(usd, F.col("usd_amount") / F.lit(cfg.vat_factor)).otherwise(F.try_divide("sales_amount", "fx_rate"))
-    return enriched.withColumn("income", income)
-
-
-def allocate_full(
-    enriched: DataFrame,
-    cfg: LedgerConfig = FULL,
-    by_file: bool = False,
-    dropped: DataFrame | None = None,
-) -> DataFrame:
-    """Income, credit notes, labour cost, gross profit, quantity filter and VAT.
-
-    ``enriched`` holds the lines that stay in the ledger; ``dropped`` the
-    distinct enriched zero- or blank-quantity lines, which the ledger drops
-    but which still count in their invoice's total.  Without ``dropped``,
-    ``enriched`` must hold every line and the quantity filter is applied here.
-    """
-    k = F.lit(cfg.vat_factor)
-    usd = F.col("currency") == cfg.usd
-    keys = (["report_file"] if by_file else []) + ["txn_number"]
-    with_income = _with_income(enriched, cfg)
-    usd_lines = with_income.where(usd)
-    counted = usd_lines.select(*keys, "sales_amount")
-    if dropped is not None:
-        counted = counted.unionByName(dropped.where(usd).select(*keys, "sales_amount"))
-    totals = counted.groupBy(*keys).agg(F.coalesce(exact_sum("sales_amount"), F.lit(0.0)).alias("_total"))
-    usd_part = usd_lines.join(totals, keys, "left").withColumn(
-        "line_income", F.try_divide("sales_amount", "_total") * F.col("income")
-    )
-    local_part = with_income.where(~usd).withColumn("line_income", F.col("income"))
-    allocated = usd_part.drop("_total").unionByName(local_part)
 
-    credit = is_credit_note("txn_number", cfg) if cfg.credit_notes else F.lit(False)
-    line_income = F.when(credit, -F.try_divide("sales_returns", "fx_rate")).otherwise(F.col("line_income"))
-    real_cost = F.when(is_labour("product_id", cfg), F.lit(0.0)).otherwise(F.col("real_cost"))
-    out = allocated.withColumn("line_income", line_income).withColumn("real_cost", real_cost)
-    out = out.withColumn(
-        "gross_profit", F.when(credit, F.lit(0.0)).otherwise(F.col("line_income") - F.col("real_cost"))
+def usd_invoice_totals(lines: DataFrame, usd_invoices: DataFrame, keys: list[str], cfg: LedgerConfig = FULL) -> DataFrame:
+    """Register amount and local total of every USD invoice that has a line in the ledger."""
+    totals = lines.groupBy(*keys).agg(sum0("sales_amount").alias("_total"), F.max("_kept").alias("_any_kept"))
+    register = usd_register_clean(usd_invoices, cfg).select(
+        F.col("inv_num").alias("txn_number"), "usd_amount", F.col("currency").alias("_register_currency")
     )
-    out = out.withColumn("quantity", F.coalesce("quantity", F.lit(0.0))).where(F.col("quantity") != 0)
-    vat_base = F.when(usd, F.col("line_income")).otherwise(F.col("sales_amount"))
-    out = out.withColumn("vat", vat_base * k - vat_base)
-    cols = (["report_file"] if by_file else []) + LEDGER_FULL_COLUMNS
-    return out.select(*cols)
+    return totals.where("_any_kept").drop("_any_kept").join(register, "txn_number")
 
 
 def ledger_full(
@@ -158,41 +97,44 @@ def ledger_full(
     cfg: LedgerConfig = FULL,
     by_file: bool = False,
 ) -> DataFrame:
-    """One row per distinct sales line with income, gross profit and VAT (USD).
+    """One row per distinct sales line with income, gross profit and VAT (USD)."""
+    keys = (["report_file"] if by_file else []) + ["txn_number"]
+    lines = with_rates(full_lines(sales_report, cfg, by_file), fx_rates)
+    invoices = usd_invoice_totals(lines, usd_invoices, keys, cfg)
+    costs = current_product_costs(product_costs).select("product_id", "real_cost")
+    enriched = (
+        lines.where("_kept").join(invoices, keys, "left").join(costs, "product_id", "left")
+        .withColumn("currency", default_currency("_register_currency", cfg))
+        .withColumn("quantity", F.coalesce("quantity", F.lit(0.0)))
+    )
 
-    Lines with a non-zero quantity and lines with a zero or blank one are
-    disjoint, so each set is de-duplicated on its own: the ledger's lines
-    pass through one distinct, and only the few dropped lines take a second,
-    small one for the invoice totals.
-    """
-    cols = (["report_file"] if by_file else []) + LINE_COLUMNS
-    lines = accepted_report_lines(sales_report, cfg).select(*cols)
-    kept_quantity = F.coalesce(F.col("quantity"), F.lit(0.0)) != 0
-    kept = enrich_full(lines.where(kept_quantity).distinct(), usd_invoices, fx_rates, product_costs, cfg)
-    dropped = enrich_full(lines.where(~kept_quantity).distinct(), usd_invoices, fx_rates, product_costs, cfg)
-    return allocate_full(kept, cfg, by_file, dropped=dropped)
+    k = F.lit(cfg.vat_factor)
+    usd = F.col("currency") == cfg.usd
+    credit = is_credit_note("txn_number", cfg) if cfg.credit_notes else F.lit(False)
+    income = F.when(usd, F.col("usd_amount") / k).otherwise(F.try_divide("sales_amount", "fx_rate"))
+    share = F.when(usd, F.try_divide("sales_amount", "_total") * F.col("income")).otherwise(F.col("income"))
+    line_income = F.when(credit, -F.try_divide("sales_returns", "fx_rate")).otherwise(share)
+    real_cost = F.when(is_labour("product_id", cfg), F.lit(0.0)).otherwise(F.col("real_cost"))
+    gross_profit = F.when(credit, F.lit(0.0)).otherwise(F.col("line_income") - F.col("real_cost"))
+    vat_base = F.when(usd, F.col("line_income")).otherwise(F.col("sales_amount"))
+    cols = (["report_file"] if by_file else []) + LEDGER_FULL_COLUMNS
+    return (
+        enriched.withColumn("income", income)
+        .withColumns({"line_income": line_income, "real_cost": real_cost})
+        .withColumns({"gross_profit": gross_profit, "vat": vat_base * k - vat_base})
+        .select(*cols)
+    )
 
 
-def invoice_totals(
-    sales_report: DataFrame,
-    usd_invoices: DataFrame,
-    fx_rates: DataFrame,
-    product_costs: DataFrame,
-    cfg: LedgerConfig = FULL,
-) -> DataFrame:
+def invoice_totals(sales_report: DataFrame, fx_rates: DataFrame, cfg: LedgerConfig = FULL) -> DataFrame:
     """Local sales amount and line count per transaction number.
 
-    Counted over the distinct enriched lines before the quantity filter, so
-    zero- and blank-quantity lines take part, as in the USD share-out.
+    Counted over the distinct lines before the quantity filter, so zero- and
+    blank-quantity lines take part, as in the USD share-out.  The register and
+    the costs hold one row per key and cannot change a total, so neither is read.
     """
-    enriched = enrich_full(full_lines(sales_report, cfg), usd_invoices, fx_rates, product_costs, cfg)
-    return (
-        enriched.where(F.col("txn_number").isNotNull())
-        .groupBy("txn_number")
-        .agg(
-            F.coalesce(exact_sum("sales_amount"), F.lit(0.0)).alias("invoice_total"),
-            F.count(F.lit(1)).alias("lines"),
-        )
+    return with_rates(full_lines(sales_report, cfg), fx_rates).groupBy("txn_number").agg(
+        sum0("sales_amount").alias("invoice_total"), F.count(F.lit(1)).alias("lines")
     )
 
 

@@ -112,7 +112,7 @@ def test_two_rates_for_a_day_duplicate_the_line_and_its_total(spark):
     report = spark.createDataFrame([detail(1, "02/11/2020", "IN00000010001", "100.00")], REPORT)
     led = ledger_full(report, register, rates, costs)
     assert led.count() == 2
-    (t,) = invoice_totals(report, register, rates, costs).collect()
+    (t,) = invoice_totals(report, rates).collect()
     assert t.invoice_total == 200.0 and t.lines == 2
 
 

@@ -6,8 +6,11 @@ from profitflow import jobs
 
 
 def _executed(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The final adaptive plan, of the very run that collects ``df``."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    return plan.split("== Initial Plan ==")[0]
 
 
 def test_ledgers_have_no_single_partition_exchange_or_python(spark, data_dir):
@@ -31,3 +34,10 @@ def test_daily_rates_are_broadcast(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     plan = _executed(jobs.full_ledger(spark, base))
     assert "BroadcastHashJoin" in plan
+
+
+def test_full_ledger_flattens_and_deduplicates_once(spark, data_dir):
+    plan = _executed(jobs.full_ledger(spark, os.path.join(data_dir, "sf0.001")))
+    # The fill of the lines, that of the chunk summaries, and the first register row.
+    assert sum(" Window " in line for line in plan.split("\n")) == 3
+    assert "ReusedExchange" in plan
