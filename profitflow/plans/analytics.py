@@ -18,6 +18,8 @@ from profitflow.functions import is_credit_note, month_start
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
+# Products the frequency sketch tracks; its error is at most 3.5 lines in this many.
+TRACKED_PRODUCTS = 16_384
 
 
 def approx_customers_by_month(ledger: DataFrame) -> DataFrame:
@@ -46,19 +48,21 @@ def approx_transactions_by_currency(ledger: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_products(ledger: DataFrame, support: float = 0.0075) -> DataFrame:
-    """Products on at least ``support`` of all ledger lines, with their line counts.
+    """Products on at least ``support`` of all ledger lines, with their estimated line counts.
 
-    One pass of partial aggregation: each task counts its own products, and
-    only (product, count) pairs are shuffled, so a product on a large share
-    of the rows costs one row per task.  The row total is a scalar subquery.
-    The default threshold (0.75%) returns every product on 1% of the lines
-    and none below 0.5%.
+    One pass: each task keeps a mergeable sketch of its most frequent products
+    and its number of lines, and only those are shuffled.  Counts are exact
+    while there are fewer products than the sketch tracks, and off by less than
+    0.1% of all lines beyond that, so the default threshold (0.75%) returns every
+    product on 1% of the lines and none below 0.5%.
     """
-    total = ledger.agg(F.count(F.lit(1))).scalar()
-    counts = ledger.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).cast("double").alias("est_lines")
+    most = F.call_function("approx_top_k", F.col("product_id"), F.lit(int(1 / support) + 2), F.lit(TRACKED_PRODUCTS))
+    found = ledger.agg(most.alias("_most"), F.count(F.lit(1)).alias("_lines"))
+    return (
+        found.select("_lines", F.inline("_most").alias("product_id", "_count"))
+        .where(F.col("product_id").isNotNull() & (F.col("_count") >= F.col("_lines") * support))
+        .select("product_id", F.col("_count").cast("double").alias("est_lines"))
     )
-    return counts.where(F.col("est_lines") >= total * support)
 
 
 def product_pairs_on_invoices(ledger: DataFrame, min_invoices: int = 3, cfg: LedgerConfig = FULL) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The ledger is written as a parquet table first and everything after reads
 that table back, so the expensive plan runs once and its lineage is cut at
-a durable folder.  Each run writes into a new folder ``run-<time>-<id>``
+a durable folder.  The month's summaries are CSV files derived from that table.  Each run writes into a new folder ``run-<time>-<id>``
 below the output folder.  A marker file is written last, and the newest run
 that has one replaces earlier ones for readers (``latest_run``), so a run that
 stopped half-way never becomes current.  Nothing already written is removed.
@@ -12,20 +12,40 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from profitflow.config import BASIC, FULL
 from profitflow.plans import audits, lookups, summaries
 from profitflow.plans.ledger_basic import ledger_basic
 from profitflow.plans.ledger_full import ledger_full
 from profitflow.plans.report import sales_report_validation
-from profitflow.sources import load_inputs, write_csv, write_table
-
+from profitflow.sources import LedgerInputs, load_inputs, write_csv, write_table
 
 #: The marker file of a complete run.
 COMPLETE = "_COMPLETE"
+#: Opens the named inputs of a folder: parquet tables or CSV exports.
+Loader = Callable[[SparkSession, str, tuple[str, ...]], LedgerInputs]
+
+FULL_SUMMARIES = (
+    summaries.total_income,
+    summaries.total_gross_profit,
+    summaries.income_by_currency_full,
+    summaries.income_by_location_full,
+    summaries.income_by_salesperson,
+    summaries.profit_by_location,
+    summaries.lines_by_location,
+    summaries.income_by_day,
+)
+BASIC_SUMMARIES = (summaries.income_by_currency_basic, summaries.income_by_location_basic, summaries.transactions_by_currency)
+
+
+def write_summaries(ledger: DataFrame, jobs: tuple[Callable[[DataFrame], DataFrame], ...], folder: str, null_value: str) -> None:
+    """One CSV file below ``folder`` for each summary of a written ledger, named after its function."""
+    for job in jobs:
+        write_csv(job(ledger), f"{folder}/{job.__name__}", null_value=null_value, single_file=True)
 
 
 @dataclass(frozen=True)
@@ -36,6 +56,7 @@ class FullRunOutputs:
     missing_costs_csv: str
     register_table: str
     current_costs_table: str
+    summaries: str
 
 
 def new_run_folder(out_dir: str) -> str:
@@ -71,20 +92,21 @@ def full_run_outputs(run_dir: str) -> FullRunOutputs:
         missing_costs_csv=f"{o}/missing_costs_full",
         register_table=f"{o}/usd_register_clean",
         current_costs_table=f"{o}/current_product_costs",
+        summaries=f"{o}/summaries",
     )
 
 
-def run_full_ledger(spark: SparkSession, base: str, out_dir: str) -> FullRunOutputs:
+def run_full_ledger(spark: SparkSession, base: str, out_dir: str, load: Loader = load_inputs) -> FullRunOutputs:
     """Build the full-profile ledger of ``base`` and write it with its hand-off files.
 
     Writes into a new run folder below ``out_dir``: the quarantine of rejected report
     rows (with the failing field), the cleaned register and current costs,
-    the ledger table, the ledger CSV (header, blank for missing) and the
-    missing-cost CSV (``product_id,line_count``).
+    the ledger table, the ledger CSV (header, blank for missing), the
+    missing-cost CSV (``product_id,line_count``) and the ``FULL_SUMMARIES``.
     """
     run_dir = new_run_folder(out_dir)
     out = full_run_outputs(run_dir)
-    i = load_inputs(spark, base, ("sales_report", "usd_invoices", "fx_rates", "product_costs"))
+    i = load(spark, base, ("sales_report", "usd_invoices", "fx_rates", "product_costs"))
     write_table(sales_report_validation(i.sales_report, FULL), out.quarantine_table)
     write_table(lookups.usd_register_clean(i.usd_invoices, FULL), out.register_table)
     write_table(lookups.current_product_costs(i.product_costs), out.current_costs_table)
@@ -92,6 +114,7 @@ def run_full_ledger(spark: SparkSession, base: str, out_dir: str) -> FullRunOutp
     ledger = spark.read.parquet(out.ledger_table)
     write_csv(ledger, out.ledger_csv, null_value="")
     write_csv(summaries.missing_costs_full(ledger), out.missing_costs_csv, null_value="", single_file=True)
+    write_summaries(ledger, FULL_SUMMARIES, out.summaries, null_value="")
     finish_run(spark, run_dir)
     return out
 
@@ -102,9 +125,10 @@ class BasicRunOutputs:
     ledger_table: str
     ledger_csv: str
     missing_costs_csv: str
+    summaries: str
 
 
-def run_basic_ledger(spark: SparkSession, base: str, out_dir: str) -> BasicRunOutputs:
+def run_basic_ledger(spark: SparkSession, base: str, out_dir: str, load: Loader = load_inputs) -> BasicRunOutputs:
     """Audit repeated raw lines, then build and write the basic-profile ledger.
 
     The ledger CSV prints missing values as ``NA``.
@@ -115,12 +139,14 @@ def run_basic_ledger(spark: SparkSession, base: str, out_dir: str) -> BasicRunOu
         ledger_table=f"{o}/ledger_basic",
         ledger_csv=f"{o}/ledger_basic_csv",
         missing_costs_csv=f"{o}/missing_costs_basic",
+        summaries=f"{o}/summaries",
     )
-    i = load_inputs(spark, base, ("flat_sales", "usd_invoices", "fx_rates", "product_costs"))
+    i = load(spark, base, ("flat_sales", "usd_invoices", "fx_rates", "product_costs"))
     write_table(audits.flat_sales_duplicate_rows(i.flat_sales), out.duplicates_table)
     write_table(ledger_basic(i.flat_sales, i.usd_invoices, i.fx_rates, i.product_costs, BASIC), out.ledger_table)
     ledger = spark.read.parquet(out.ledger_table)
     write_csv(ledger, out.ledger_csv, null_value="NA")
     write_csv(summaries.missing_costs_basic(ledger, BASIC), out.missing_costs_csv, null_value="NA", single_file=True)
+    write_summaries(ledger, BASIC_SUMMARIES, out.summaries, null_value="NA")
     finish_run(spark, o)
     return out

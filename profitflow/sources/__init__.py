@@ -1,6 +1,7 @@
 """Readers and writers for the ledger's inputs and outputs."""
 
 from profitflow.sources.exports import (
+    load_csv_inputs,
     read_flat_sales_csv,
     read_fx_rates_csv,
     read_product_costs_csv,
@@ -12,6 +13,7 @@ from profitflow.sources.sinks import write_csv, write_table
 
 __all__ = [
     "LedgerInputs",
+    "load_csv_inputs",
     "load_inputs",
     "read_flat_sales_csv",
     "read_fx_rates_csv",

@@ -16,6 +16,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from profitflow.sources.tables import TABLE_NAMES, LedgerInputs
+
 # Header names of the exports, normalised (lower case, runs of other
 # characters as one underscore), and the column each becomes.
 REPORT_HEADERS = {
@@ -159,3 +161,15 @@ def read_product_costs_csv(spark: SparkSession, path: str) -> DataFrame:
         F.trim(F.col("real_cost")).try_cast("double").alias("real_cost"),
         "line_no",
     )
+
+
+def load_csv_inputs(spark: SparkSession, base: str, names: tuple[str, ...] = TABLE_NAMES) -> LedgerInputs:
+    """Open the named exports of ``base``: each is ``<name>.csv``, a file or a folder of files."""
+    readers = {
+        "sales_report": read_sales_report_csv,
+        "flat_sales": read_flat_sales_csv,
+        "usd_invoices": read_usd_invoices_csv,
+        "fx_rates": read_fx_rates_csv,
+        "product_costs": read_product_costs_csv,
+    }
+    return LedgerInputs(**{n: readers[n](spark, f"{base.rstrip('/')}/{n}.csv") for n in names})

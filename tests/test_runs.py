@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from profitflow.plans.ledger_full import LEDGER_FULL_SCHEMA
-from profitflow.runs import run_basic_ledger, run_full_ledger
+from profitflow.runs import FULL_SUMMARIES, latest_run, run_basic_ledger, run_full_ledger
+from profitflow.sources import load_csv_inputs
+from tests import golden
 
 
 def test_full_run_round_trips(spark, data_dir, scratch_dir):
@@ -33,8 +36,6 @@ def test_basic_run_writes_na_for_missing(spark, data_dir, scratch_dir):
 
 
 def test_a_second_run_adds_a_newer_folder(spark, data_dir, scratch_dir):
-    from profitflow.runs import latest_run
-
     base = os.path.join(data_dir, "sf0.001")
     target = os.path.join(scratch_dir, "twice")
     first = run_full_ledger(spark, base, target)
@@ -42,3 +43,38 @@ def test_a_second_run_adds_a_newer_folder(spark, data_dir, scratch_dir):
     assert first.ledger_table != second.ledger_table
     assert latest_run(spark, target) == os.path.dirname(second.ledger_table)
     assert spark.read.parquet(first.ledger_table).count() == spark.read.parquet(second.ledger_table).count()
+
+
+# Made up for the test: two lines of one USD invoice, one of them exported twice, and a local sale.
+FLAT_SALES_CSV = """Date,Transaction Number,Type,Customer Number,Customer Name,Product ID,Product Name,Location,Salesprsn,Quantity,Sales Amount,Sales Returns
+02/11/2020,IN00000010002,IN,C001,Alpha Ltd,HWD/100,Laptop,SCBYO,BOB,1,"6,000.00",0.00
+02/11/2020,IN00000010002,IN,C001,Alpha Ltd,HWD/100,Laptop,SCBYO,BOB,1,"6,000.00",0.00
+3/11/2020,IN00000010003,IN,C002,Beta Ltd,ACC/200,Cable,HQ,ANN,2,800.00,0.00
+"""
+
+
+@pytest.fixture()
+def exports(scratch_dir):
+    folder = os.path.join(scratch_dir, "exports")
+    os.makedirs(folder)
+    for name in ("sales_report", "fx_rates", "usd_invoices", "product_costs"):
+        with open(os.path.join(folder, f"{name}.csv"), "w") as file:
+            file.write(getattr(golden, f"{name.upper()}_CSV"))
+    with open(os.path.join(folder, "flat_sales.csv"), "w") as file:
+        file.write(FLAT_SALES_CSV)
+    return folder
+
+
+def test_full_run_from_csv_exports_writes_the_summaries(spark, exports, scratch_dir):
+    out = run_full_ledger(spark, exports, os.path.join(scratch_dir, "csv"), load_csv_inputs)
+    assert spark.read.parquet(out.ledger_table).count() == len(golden.EXPECTED_FULL)
+    total = spark.read.option("header", True).csv(f"{out.summaries}/total_income").first()
+    assert float(total[0]) == 240.0
+    assert sorted(os.listdir(out.summaries)) == sorted(job.__name__ for job in FULL_SUMMARIES)
+
+
+def test_basic_run_from_csv_exports(spark, exports, scratch_dir):
+    out = run_basic_ledger(spark, exports, os.path.join(scratch_dir, "csv"), load_csv_inputs)
+    rows = {r.txn_number: r for r in spark.read.parquet(out.ledger_table).collect()}
+    assert len(rows) == 2 and {r.customer_number for r in rows.values()} == {"C001", "C002"}
+    assert rows[10003].line_income == 10.0
