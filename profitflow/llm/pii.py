@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -45,8 +46,9 @@ def anchors():
     found = ahocorasick.Automaton()
     for cue in ("@", "+", "://", *"0123456789"):
         found.add_word(cue, cue)
-    for word in ("iban", "IBAN", "Iban", "ssn", "SSN", "social security number", "Social Security Number"):
-        found.add_word(word, word)
+    for word in ("iban", "ssn", "social"):  # in every mix of cases
+        for cue in map("".join, product(*zip(word, word.upper()))):
+            found.add_word(cue, cue)
     found.make_automaton()
     return found
 
