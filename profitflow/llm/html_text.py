@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements whose content is never read.
-SILENT = frozenset("head script style template noscript svg iframe object select button textarea form nav footer aside menu dialog".split())
+SILENT = frozenset("head title script style template noscript svg iframe object select button textarea form nav footer aside menu dialog".split())
 #: Elements that end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -19,34 +20,50 @@ BLOCKS = frozenset(
 )
 #: Elements that hold blocks which belong together.
 GROUPS = frozenset("article body div dl header main ol section table ul".split())
+#: Groups that belong to the one around them unless they are mostly links.
+LISTS = frozenset("dl ol table ul".split())
+#: Elements that can stand in a page's head; any other one ends it.
+HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words of class and id attributes that mark boilerplate.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header menu"
     " nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsored subscribe widget".split()
 )
+#: Those of them that inside an article mark boilerplate only if the element is mostly links.
+DOUBTFUL = frozenset("banner notice related share sharing social".split())
+
+
+def _marks(attrs) -> frozenset[str]:
+    named = " ".join(v.lower() for k, v in attrs if k in ("class", "id") and v)
+    return MARKS.intersection(named.replace("-", " ").replace("_", " ").split())
 
 
 class BlockReader(HTMLParser):
-    """Streams parser events into blocks: (text, tags since the last block, group)."""
+    """Streams parser events into blocks: (text, tags since the last block, group, characters in links)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
+        self.blocks: list[tuple[str, int, int, int]] = []
         self.words: list[str] = []
-        self.tags = self.groups = 0
+        self.tags = self.groups = self.linked = 0
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, silent, group
         self.counts: dict[str, int] = {}
+        self.around: dict[int, int] = {}  # group of a list or doubtful element -> the group around it
+        self.doubtful: set[int] = set()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words = []
         if text:
-            self.blocks.append((text, self.tags, self.open[-1][2]))
+            self.blocks.append((text, self.tags, self.open[-1][2], self.linked))
             self.tags = 0
+        self.linked = 0
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
+        if self.open[-1][0] == "head" and tag not in HEAD_CONTENT:
+            self.handle_endtag("head", counted=False)
         if tag in BLOCKS:
             if self.open[-1][0] == "p" or self.counts.get("p"):
                 self.handle_endtag("p", counted=False)
@@ -57,11 +74,19 @@ class BlockReader(HTMLParser):
             return
         _, silent, group = self.open[-1]
         in_article = self.counts.get("article") or self.counts.get("main")
+        doubtful = False
         if not silent:
-            marked = any(k in ("class", "id") and v and not MARKS.isdisjoint(v.lower().replace("-", " ").replace("_", " ").split()) for k, v in attrs)
-            silent = tag in SILENT or (marked and tag not in ("html", "body", "article", "main")) or (tag == "header" and not in_article)
-        if tag in GROUPS and not in_article:
+            marks = frozenset() if tag in ("html", "body", "article", "main") else _marks(attrs)
+            if in_article:
+                marks = marks - {"header"}
+                doubtful = bool(marks) and marks <= DOUBTFUL
+            silent = tag in SILENT or (bool(marks) and not doubtful) or (tag == "header" and not in_article)
+        if doubtful or (tag in GROUPS and not in_article):
             self.groups += 1
+            if doubtful or tag in LISTS:
+                self.around[self.groups] = group
+            if doubtful:
+                self.doubtful.add(self.groups)
             group = self.groups
         self.open.append((tag, silent, group))
         self.counts[tag] = self.counts.get(tag, 0) + 1
@@ -84,8 +109,26 @@ class BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head", counted=False)
         if not self.open[-1][1]:
             self.words.append(data)
+            if self.counts.get("a"):
+                self.linked += len(" ".join(data.split()))
+
+    def content_blocks(self) -> list[tuple[str, int, int]]:
+        """(text, tags, group): lists join the group around them, and doubtful elements too, unless they are mostly links."""
+        chars, linked = Counter(), Counter()
+        for text, _, group, links in self.blocks:
+            chars[group] += len(text)
+            linked[group] += links
+        found = []
+        for text, tags, group, _ in self.blocks:
+            while group in self.around and 2 * linked[group] <= chars[group]:
+                group = self.around[group]
+            if group not in self.doubtful:
+                found.append((text, tags, group))
+        return found
 
 
 def content_regions(lengths: list[int], tags: list[int], groups: list[int], sigma: float = 1.0) -> list[bool]:
@@ -112,9 +155,10 @@ def page_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    if not reader.blocks:
+    blocks = reader.content_blocks()
+    if not blocks:
         return ""
-    texts, tags, groups = zip(*reader.blocks)
+    texts, tags, groups = zip(*blocks)
     keep = content_regions([len(t) for t in texts], list(tags), list(groups))
     return "\n\n".join(t for t, k in zip(texts, keep) if k)
 
