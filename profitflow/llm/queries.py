@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitflow.llm import decontaminate, html_text, language, language_model, packing, pii, quality, secrets, simhash, url_rules
+from profitflow.llm import decontaminate, html_text, language, language_model, packing, pii, quality, secrets, simhash, token_alignment, toxicity, url_rules
 from profitflow.session import ensure_checkpoint_dir
 from profitflow.sources.tables import read_table
 
@@ -125,3 +125,14 @@ def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return url_rules.judge_urls(_table(spark, base, "pages").select("page_id", "url"), rules).select(
         "page_id", "host", "path", "rule", "verdict"
     )
+
+
+def document_token_links(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, with the corpus-wide counts of its links."""
+    return token_alignment.align_tokens(_table(spark, base, "documents"))
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of them."""
+    scored = toxicity.score_toxicity(_table(spark, base, "documents"), _table(spark, base, "labels"), _id_remainder(5) == 0)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
