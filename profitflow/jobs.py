@@ -3,16 +3,19 @@
 Every function takes ``(spark, base)``, where ``base`` is a folder holding the
 parquet tables ``sales_report``, ``flat_sales``, ``usd_invoices``,
 ``fx_rates`` and ``product_costs``.  Nothing runs until the returned
-DataFrame is acted on (except the iterative clustering, which runs its
-rounds while it is built).
+DataFrame is acted on, except for jobs that first need a figure of their
+input, such as the iterative clustering and the demand forecast.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from profitflow.config import BASIC, FULL
-from profitflow.plans import analytics, audits, customers, lookups, report, report_checks, summaries, timeseries
+from profitflow.plans import analytics, audits, customers, demand, lookups, movements, report, report_checks, returns, summaries, timeseries
 from profitflow.plans import ledger_basic as lb
 from profitflow.plans import ledger_full as lf
 from profitflow.session import prepare_session
@@ -370,3 +373,34 @@ def gross_margin_by_salesperson(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     return report_checks.quarantine_summary(read_table(spark, base, "sales_report"), FULL)
+
+
+# -- movements, returns and planning ----------------------------------------------------
+
+def credit_note_origins(spark: SparkSession, base: str) -> DataFrame:
+    """Returns of the fiscal year traced to sales of that year or the one before."""
+    return returns.credit_note_origins(read_table(spark, base, "sales_report"), replace(FULL, kept_years=("2019", "2020")))
+
+
+def product_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Units of each product needed in the last month of the fiscal year."""
+    return demand.product_demand_forecast(full_ledger(spark, base), dt.date(2020, 12, 1), FULL)
+
+
+def month_restatements(spark: SparkSession, base: str) -> DataFrame:
+    i = load_inputs(spark, base, ("sales_report", "usd_invoices", "fx_rates", "product_costs"))
+    by_file = lf.ledger_full(i.sales_report, i.usd_invoices, i.fx_rates, i.product_costs, FULL, by_file=True)
+    return movements.month_restatements(by_file, movements.posting_months(i.sales_report, FULL))
+
+
+def income_change_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return movements.income_change_drivers(full_ledger(spark, base), FULL)
+
+
+def ledger_profile_differences(spark: SparkSession, base: str) -> DataFrame:
+    return movements.ledger_profile_differences(full_ledger(spark, base), basic_ledger(spark, base))
+
+
+def rate_gap_days(spark: SparkSession, base: str) -> DataFrame:
+    i = load_inputs(spark, base, ("sales_report", "usd_invoices", "fx_rates"))
+    return audits.rate_gap_days(i.sales_report, i.usd_invoices, i.fx_rates, FULL)

@@ -22,7 +22,8 @@ from profitflow.functions import (
 from profitflow.operators import duplicate_rows
 from profitflow.operators.ranking import number_within
 from profitflow.plans.ledger_basic import FLAT_LINE_COLUMNS
-from profitflow.plans.ledger_full import LEDGER_FULL_COLUMNS
+from profitflow.plans.ledger_full import LEDGER_FULL_COLUMNS, full_lines, usd_invoice_totals
+from profitflow.plans.lookups import fx_rates_clean
 from profitflow.plans.report import is_detail_row
 from profitflow.plans.sqltext import sql_amount, sql_lenient_date, sql_report_date, sql_txn
 
@@ -53,6 +54,32 @@ HAVING count(DISTINCT fx_rate) >= 2
 """
 
 
+def rate_gap_days(sales_report: DataFrame, usd_invoices: DataFrame, fx_rates: DataFrame, cfg: LedgerConfig = FULL) -> DataFrame:
+    """Calendar days of the sales period without a published rate, with the sales that wait for one.
+
+    A rate of zero or null is none.  Days without sales are listed too.  Lines
+    wait for the day's rate if they are in local currency or are credit notes;
+    a USD invoice is worth what the register says.  No sales, no rows.
+    """
+    lines = full_lines(sales_report, cfg)
+    usd = usd_invoice_totals(lines, usd_invoices, ["txn_number"], cfg).select("txn_number", F.lit(True).alias("_usd"))
+    dated = lines.where("_kept").join(usd, "txn_number", "left").where("sale_date is not null")
+    waits = F.col("_usd").isNull() | is_credit_note("txn_number", cfg)
+    days = dated.groupBy("sale_date").agg(
+        F.count_if(waits).alias("lines"),
+        *[sum0(F.when(waits, F.col(c))).alias(c) for c in ("sales_amount", "sales_returns")],
+    )
+    period = days.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last")).where("first is not null")
+    calendar = period.select(F.explode(F.sequence("first", "last")).alias("sale_date"))
+    published = fx_rates_clean(fx_rates).where("fx_rate > 0").select(F.col("rate_date").alias("sale_date"))
+    gaps = calendar.join(published, "sale_date", "left_anti").join(days, "sale_date", "left")
+    none = F.lit(0)
+    return gaps.select(
+        F.col("sale_date").alias("day"), F.coalesce("lines", none.cast("bigint")).alias("lines"),
+        F.coalesce("sales_amount", none.cast("double")).alias("sales_amount"), F.coalesce("sales_returns", none.cast("double")).alias("sales_returns"),
+    )
+
+
 def sales_days_without_rate(ledger: DataFrame, fx_rates: DataFrame, cfg: LedgerConfig = FULL) -> DataFrame:
     """Sale days whose local-currency lines got no usable rate (missing or zero)."""
     rows = ledger.where(

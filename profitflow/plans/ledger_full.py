@@ -101,9 +101,11 @@ def ledger_full(
     keys = (["report_file"] if by_file else []) + ["txn_number"]
     lines = with_rates(full_lines(sales_report, cfg, by_file), fx_rates)
     invoices = usd_invoice_totals(lines, usd_invoices, keys, cfg)
-    costs = current_product_costs(product_costs).select("product_id", "real_cost")
+    costs = current_product_costs(product_costs).select(F.col("product_id").alias("_cost_id"), "real_cost")
+    enriched = lines.where("_kept").join(invoices, keys, "left")
+    # A line without a product takes the cost of the row without a product, if there is one.
     enriched = (
-        lines.where("_kept").join(invoices, keys, "left").join(costs, "product_id", "left")
+        enriched.join(costs, enriched["product_id"].eqNullSafe(costs["_cost_id"]), "left").drop("_cost_id")
         .withColumn("currency", default_currency("_register_currency", cfg))
         .withColumn("quantity", F.coalesce("quantity", F.lit(0.0)))
     )

@@ -88,7 +88,7 @@ lf_enriched AS (
     FROM lf_lines l
     LEFT JOIN (SELECT *, true AS r_match FROM lf_register) r ON l.txn_number = r.inv_num
     LEFT JOIN lf_rates x ON l.sale_date IS NOT DISTINCT FROM x.rate_date
-    LEFT JOIN lf_costs c ON l.product_id = c.product_id
+    LEFT JOIN lf_costs c ON l.product_id IS NOT DISTINCT FROM c.product_id
 ),
 lf_income AS (
     SELECT *,

@@ -2,8 +2,9 @@
 
 The ledger is written as a parquet table first and everything after reads
 that table back, so the expensive plan runs once and its lineage is cut at
-a durable folder.  The month's summaries are CSV files derived from that table.  Each run writes into a new folder ``run-<time>-<id>``
-below the output folder.  A marker file is written last, and the newest run
+a durable folder.  The month's summaries are CSV files derived from that table,
+and one table that holds the figures of all reports.  Each run writes into a new
+folder ``run-<time>-<id>`` below the output folder.  A marker file is written last, and the newest run
 that has one replaces earlier ones for readers (``latest_run``), so a run that
 stopped half-way never becomes current.  Nothing already written is removed.
 """
@@ -14,8 +15,10 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitflow.config import BASIC, FULL
 from profitflow.plans import audits, lookups, summaries
@@ -41,6 +44,38 @@ FULL_SUMMARIES = (
 )
 BASIC_SUMMARIES = (summaries.income_by_currency_basic, summaries.income_by_location_basic, summaries.transactions_by_currency)
 
+#: Column that names an item, column of its figure, and whether the report ranks its items.
+FULL_REPORTS = {
+    summaries.total_income: (None, "total_income", False),
+    summaries.total_gross_profit: (None, "total_gross_profit", False),
+    summaries.income_by_currency_full: ("currency", "income", True),
+    summaries.income_by_location_full: ("location", "income", True),
+    summaries.lines_by_location: ("location", "line_count", False),
+    summaries.income_by_salesperson: ("salesperson", "income", True),
+    summaries.profit_by_location: ("location", "gross_profit", True),
+    summaries.missing_costs_full: ("product_id", "line_count", False),
+    summaries.income_by_day: ("sale_date", "income", False),
+}
+BASIC_REPORTS = {
+    summaries.income_by_currency_basic: ("currency", "income", False),
+    summaries.transactions_by_currency: ("currency", "transactions", False),
+    summaries.income_by_location_basic: ("location", "income", False),
+    summaries.missing_costs_basic: ("product_id", "line_count", False),
+}
+
+
+def report_figures(ledger: DataFrame, reports: dict) -> DataFrame:
+    """(report, item, value, rank): the figures of several reports over one written ledger."""
+    parts = []
+    for job, (item, value, ranked) in reports.items():
+        parts.append(job(ledger).select(
+            F.lit(job.__name__).alias("report"),
+            (F.col(item) if item else F.lit(None)).cast("string").alias("item"),
+            F.col(value).cast("double").alias("value"),
+            (F.col("rank") if ranked else F.lit(None)).cast("int").alias("rank"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
 
 def write_summaries(ledger: DataFrame, jobs: tuple[Callable[[DataFrame], DataFrame], ...], folder: str, null_value: str) -> None:
     """One CSV file below ``folder`` for each summary of a written ledger, named after its function."""
@@ -56,6 +91,8 @@ class FullRunOutputs:
     missing_costs_csv: str
     register_table: str
     current_costs_table: str
+    duplicates_table: str
+    reports_table: str
     summaries: str
 
 
@@ -92,6 +129,8 @@ def full_run_outputs(run_dir: str) -> FullRunOutputs:
         missing_costs_csv=f"{o}/missing_costs_full",
         register_table=f"{o}/usd_register_clean",
         current_costs_table=f"{o}/current_product_costs",
+        duplicates_table=f"{o}/ledger_duplicate_rows",
+        reports_table=f"{o}/reports",
         summaries=f"{o}/summaries",
     )
 
@@ -101,8 +140,9 @@ def run_full_ledger(spark: SparkSession, base: str, out_dir: str, load: Loader =
 
     Writes into a new run folder below ``out_dir``: the quarantine of rejected report
     rows (with the failing field), the cleaned register and current costs,
-    the ledger table, the ledger CSV (header, blank for missing), the
-    missing-cost CSV (``product_id,line_count``) and the ``FULL_SUMMARIES``.
+    the ledger table, the ledger CSV (header, blank for missing), repeated
+    ledger rows for inspection, the missing-cost CSV (``product_id,line_count``),
+    the ``FULL_SUMMARIES`` and one table with the figures of all reports.
     """
     run_dir = new_run_folder(out_dir)
     out = full_run_outputs(run_dir)
@@ -113,6 +153,8 @@ def run_full_ledger(spark: SparkSession, base: str, out_dir: str, load: Loader =
     write_table(ledger_full(i.sales_report, i.usd_invoices, i.fx_rates, i.product_costs, FULL), out.ledger_table)
     ledger = spark.read.parquet(out.ledger_table)
     write_csv(ledger, out.ledger_csv, null_value="")
+    write_table(summaries.ledger_duplicate_rows(ledger), out.duplicates_table)
+    write_table(report_figures(ledger, FULL_REPORTS), out.reports_table)
     write_csv(summaries.missing_costs_full(ledger), out.missing_costs_csv, null_value="", single_file=True)
     write_summaries(ledger, FULL_SUMMARIES, out.summaries, null_value="")
     finish_run(spark, run_dir)
@@ -125,6 +167,7 @@ class BasicRunOutputs:
     ledger_table: str
     ledger_csv: str
     missing_costs_csv: str
+    reports_table: str
     summaries: str
 
 
@@ -139,6 +182,7 @@ def run_basic_ledger(spark: SparkSession, base: str, out_dir: str, load: Loader
         ledger_table=f"{o}/ledger_basic",
         ledger_csv=f"{o}/ledger_basic_csv",
         missing_costs_csv=f"{o}/missing_costs_basic",
+        reports_table=f"{o}/reports",
         summaries=f"{o}/summaries",
     )
     i = load(spark, base, ("flat_sales", "usd_invoices", "fx_rates", "product_costs"))
@@ -146,6 +190,7 @@ def run_basic_ledger(spark: SparkSession, base: str, out_dir: str, load: Loader
     write_table(ledger_basic(i.flat_sales, i.usd_invoices, i.fx_rates, i.product_costs, BASIC), out.ledger_table)
     ledger = spark.read.parquet(out.ledger_table)
     write_csv(ledger, out.ledger_csv, null_value="NA")
+    write_table(report_figures(ledger, BASIC_REPORTS), out.reports_table)
     write_csv(summaries.missing_costs_basic(ledger, BASIC), out.missing_costs_csv, null_value="NA", single_file=True)
     write_summaries(ledger, BASIC_SUMMARIES, out.summaries, null_value="NA")
     finish_run(spark, o)

@@ -7,6 +7,11 @@ file name and a 1-based ``line_no`` so that jobs that depend on file order
 
 Spark's permissive CSV parser pads short rows with nulls and cuts long ones;
 header rows of the banded report are short, so that is what we want.
+
+Cells may hold commas, doubled quotes and line breaks.  A line break inside a
+cell cannot be told from the end of a record without reading from the start, so
+each file is read by one task; exports of many files are read in parallel.
+An empty cell, quoted or not, and ``NA`` are missing values.
 """
 
 from __future__ import annotations
@@ -68,7 +73,8 @@ def _read_strings(spark: SparkSession, path: str | list[str]) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -78,9 +84,10 @@ def _rename(df: DataFrame, mapping: dict[str, str]) -> list:
     seen = set()
     for name in df.columns:
         target = mapping.get(normalise_header(name))
-        target = target or mapping.get(name)
+        target = target or (name if name in mapping.values() else None)
         if target and target not in seen:
-            cols.append(F.col(f"`{name}`").alias(target))
+            cell = F.col(f"`{name}`")
+            cols.append(F.when(~cell.isin("", "NA"), cell).alias(target))
             seen.add(target)
     missing = [t for t in dict.fromkeys(mapping.values()) if t not in seen]
     cols.extend(F.lit(None).cast("string").alias(t) for t in missing)
@@ -88,7 +95,7 @@ def _rename(df: DataFrame, mapping: dict[str, str]) -> list:
 
 
 def with_file_order(df: DataFrame, file_col: str, line_col: str = "line_no") -> DataFrame:
-    """Add ``file_col`` (file name) and ``line_col`` (1-based data line in that file).
+    """Add ``file_col`` (file name) and ``line_col`` (1-based data record in that file).
 
     Must be applied directly to a file scan.  Rows of one file split are read
     in order by one task, so their position is the split's offset in the file

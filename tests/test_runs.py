@@ -78,3 +78,28 @@ def test_basic_run_from_csv_exports(spark, exports, scratch_dir):
     rows = {r.txn_number: r for r in spark.read.parquet(out.ledger_table).collect()}
     assert len(rows) == 2 and {r.customer_number for r in rows.values()} == {"C001", "C002"}
     assert rows[10003].line_income == 10.0
+
+
+def test_cells_with_commas_quotes_line_breaks_and_missing_values_survive(spark, scratch_dir):
+    # Made up for the test: names as people type them.
+    names = ['Smith ""Big"", Ltd', " outer spaces ", "Crème\nbrûlée", "back\\slash", "", "NA"]
+    lines = ["Year,Prd.,Type,Date,Transaction Number,Location,Salesprsn,Quantity,Sales Amount,Sales Returns,Cost of Sales,Percent"]
+    lines += [f'Customer Number:,C{i},,"{name}",,,HQ,,,,,{i}' for i, name in enumerate(names)]
+    os.makedirs(os.path.join(scratch_dir, "sales_report.csv"))
+    for file in ("a.csv", "b.csv"):
+        with open(os.path.join(scratch_dir, "sales_report.csv", file), "w") as out:
+            out.write("\n".join(lines) + "\n")
+    rows = load_csv_inputs(spark, scratch_dir, ("sales_report",)).sales_report.collect()
+    want = ['Smith "Big", Ltd', " outer spaces ", "Crème\nbrûlée", "back\\slash", None, None]
+    for file in ("a.csv", "b.csv"):
+        got = sorted((r.line_no, r.period, r.sale_date, r.salesperson, r.percent) for r in rows if r.report_file == file)
+        assert got == [(i + 1, f"C{i}", name, "HQ", str(i)) for i, name in enumerate(want)]
+
+
+def test_a_run_writes_the_figures_of_all_reports(spark, exports, scratch_dir):
+    full = spark.read.parquet(run_full_ledger(spark, exports, os.path.join(scratch_dir, "full"), load_csv_inputs).reports_table)
+    got = {(r.report, r.item): (r.value, r["rank"]) for r in full.collect()}
+    assert got[("total_income", None)] == (240.0, None) and got[("income_by_currency_full", "USD")] == (180.0, 1)
+    assert got[("income_by_currency_full", "RTGS")] == (60.0, 2) and got[("income_by_day", "2020-11-02")] == (180.0, None)
+    basic = spark.read.parquet(run_basic_ledger(spark, exports, os.path.join(scratch_dir, "basic"), load_csv_inputs).reports_table)
+    assert {r.report for r in basic.collect()} == {"income_by_currency_basic", "transactions_by_currency", "income_by_location_basic", "missing_costs_basic"}
