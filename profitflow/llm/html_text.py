@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -31,7 +32,14 @@ MARKS = frozenset(
     " nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsored subscribe widget".split()
 )
 #: Those of them that inside an article mark boilerplate only if the element is mostly links.
-DOUBTFUL = frozenset("banner notice related share sharing social".split())
+DOUBTFUL = frozenset("banner menu notice related share sharing social".split())
+#: Elements that a new one of their kind closes: tag -> tags it closes, and the element that holds them all.
+SIBLINGS = {
+    "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "table tr"), "th": ("td th", "table tr"),
+    "option": ("option", "select"),
+}
+#: Decimal character references with more digits than any character has.
+LONG_REFERENCE = re.compile("&#0*([0-9]*);?")
 
 
 def _marks(attrs) -> frozenset[str]:
@@ -60,8 +68,26 @@ class BlockReader(HTMLParser):
             self.tags = 0
         self.linked = 0
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # not a section that the standard parser knows: skip it like a comment
+            return self.parse_bogus_comment(i, report=0)
+
+    def close_sibling(self, tag: str) -> None:
+        """Close an open element that ends where ``tag`` begins."""
+        closed, holders = (names.split() for names in SIBLINGS[tag])
+        for name, *_ in reversed(self.open):
+            if name in closed:
+                return self.handle_endtag(name, counted=False)
+            if name in holders:
+                return None
+        return None
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
+        if tag in SIBLINGS:
+            self.close_sibling(tag)
         if self.open[-1][0] == "head" and tag not in HEAD_CONTENT:
             self.handle_endtag("head", counted=False)
         if tag in BLOCKS:
@@ -76,7 +102,8 @@ class BlockReader(HTMLParser):
         in_article = self.counts.get("article") or self.counts.get("main")
         doubtful = False
         if not silent:
-            marks = frozenset() if tag in ("html", "body", "article", "main") else _marks(attrs)
+            in_code = self.counts.get("pre") or self.counts.get("code")
+            marks = frozenset() if in_code or tag in ("html", "body", "article", "main") else _marks(attrs)
             if in_article:
                 marks = marks - {"header"}
                 doubtful = bool(marks) and marks <= DOUBTFUL
@@ -152,7 +179,7 @@ def content_regions(lengths: list[int], tags: list[int], groups: list[int], sigm
 def page_text(html: str | None) -> str:
     """The content blocks of one page, joined by blank lines; empty if there are none."""
     reader = BlockReader()
-    reader.feed(html or "")
+    reader.feed(LONG_REFERENCE.sub(lambda m: "\ufffd" if len(m[1]) > 7 else m[0], html or ""))
     reader.close()
     reader.end_block()
     blocks = reader.content_blocks()
@@ -170,8 +197,9 @@ def extract_main_text(html: Column | str) -> Column:
     styles and reader comments are left out by element and class name; what
     remains is judged by text-to-tag ratio.  Character references are decoded,
     white space within a block becomes one space, and blocks are joined by a
-    blank line.  Null, empty and text-free pages give an empty string; broken
-    markup is read as far as it goes.
+    blank line.  Null, empty and text-free pages give an empty string.  Broken
+    markup never stops a page: unknown declarations are skipped, and references
+    beyond the last character become U+FFFD.
     """
 
     @F.arrow_udf("string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +27,14 @@ class ChunkCache:
     """Token ids (little-endian uint32 bytes) of white-space-led chunks of text.
 
     A byte-level BPE never joins text across the start of a white-space run, so
-    a text's ids are the ids of its chunks put together, and each distinct
-    chunk is encoded once per task instead of once per occurrence.  Characters
+    a text's ids are the ids of its chunks put together, and a chunk that is
+    still known from earlier texts is not encoded again.  Characters
     \\x1c to \\x1f count as white space here but not for the tokenizer, so texts
     holding them are encoded whole.
     """
 
-    LIMIT = 700_000
+    #: Chunks after which those not used since the last time are forgotten.
+    LIMIT = 500_000
     CHUNK = re.compile(r"\s*\S+|\s+")
     SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -43,12 +44,12 @@ class ChunkCache:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, at in vocabulary.items():  # written with one character for each byte
             self.token_bytes[at] = len(token)
         self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def learn(self, chunks: list[str]) -> None:
         """Encode new chunks: those of white space and a word as running text, which costs least.
@@ -74,14 +75,21 @@ class ChunkCache:
         """The ids of every text, in order."""
         split = [[t] if self.SEPARATORS.search(t) else self.CHUNK.findall(t) for t in texts]
         if len(self.ids) > self.LIMIT:
-            self.ids.clear()
+            self.older, self.ids = self.ids, {}
         new = set().union(*split).difference(self.ids)
         if new:
-            self.learn(list(new))
+            self.ids.update((c, self.older[c]) for c in new & self.older.keys())
+            self.learn(list(new.difference(self.ids)))
         for chunks in split:
             yield b"".join(map(self.ids.__getitem__, chunks))
 
 
+@lru_cache(maxsize=1)
+def worker_cache(tokenizer_file: str) -> ChunkCache:
+    """One cache for each worker process, so that the chunks of earlier tasks stay known."""
+    return ChunkCache(tokenizer_file)
+
+
 def first_fit_decreasing(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """(bin, offset) of every item: largest first, each into the first bin with room.
 
@@ -113,7 +121,7 @@ def first_fit_decreasing(sizes: list[int], capacity: int) -> tuple[list[int], li
 
 def _packer(tokenizer_file: str, length: int, end_id: int, group_size: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = ChunkCache(tokenizer_file)
+        cache = worker_cache(tokenizer_file)
         end = end_id.to_bytes(ID_BYTES, "little")
         sequence = TaskContext.get().partitionId() << 40
         whole: list[tuple] = []

@@ -73,7 +73,7 @@ def find_spans(text: str, automaton) -> list[Span]:
             if last >= used["ip"]:
                 m = ADDRESS.match(text, last)
                 used["ip"] = (m or DIGIT_RUN.match(text, last)).end()
-                if m and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+                if m and all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
                     spans.append(("ip", last, m.end()))
         elif cue == "@":
             m, start = DOMAIN.match(text, last), last
@@ -125,7 +125,8 @@ def personal_data_spans(text: Column | str) -> Column:
 
     Kinds: e-mail addresses, IPv4 addresses, payment cards (Luhn), phone numbers
     with a country code, logins inside URLs, and account and social security
-    numbers that follow a cue and pass their own check.
+    numbers that follow a cue and pass their own check.  Digit runs of any
+    length are read; a part of an address may have any number of leading zeros.
     """
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 8
+#: Words in which different ones are counted, so that the count does not depend on a text's length.
+BLOCK = 500
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_upper", "n_letters", "n_shouts", "n_endings", "n_distinct", "n_odd",
@@ -62,7 +64,7 @@ def text_counts(text: bytes | None) -> tuple[int, ...]:
         upper + lower,
         text.count(b"!"),
         len(text) - _without(text, b".?!"),
-        len(set(words)),
+        sum(len(set(words[at : at + BLOCK])) for at in range(0, len(words), BLOCK)),
         len(text) - _without(text, _ODD),
     )
 
@@ -102,7 +104,7 @@ def rule_votes(counts: Column) -> dict[str, Column]:
         "repeated_lines": against((c["n_lines"] >= 4) & (share("n_dup_lines", "n_lines") > 0.3)),
         "repeated_words": against(share("n_repeat_words", "n_words") > 0.2),
         "word_length": against(~word_length.between(2.5, 12)),
-        "variety": against((c["n_words"] >= 50) & (c["n_words"] <= 2000) & (share("n_distinct", "n_words") < 0.2)),
+        "variety": against((c["n_words"] >= 50) & (share("n_distinct", "n_words") < 0.2)),
         "sentences": against(~sentence.between(1.5, 120)),
         "length": against(c["n_words"] < 20),
         "plain": F.when(share("n_odd", "n_words") <= 0.05, 1).when(share("n_odd", "n_words") > 0.2, -1).otherwise(0),

@@ -192,6 +192,11 @@ def fit_linear(cues: list[list[int]], target: np.ndarray, size: int, penalty: fl
     return weights
 
 
+def _drawn(rows: int, total: int) -> Column:
+    """Whether a document is among about ``rows`` of ``total``, the same ones in every run."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / max(1, total)))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, fit_rows: int = 20_000) -> DataFrame:
     """(doc_id, held_out, score) for every row of ``docs``; ``score`` is the probability that the text is toxic.
 
@@ -202,20 +207,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, fit_row
     reviewer's label is one more vote.  The votes of all texts not held out are
     counted, and a label model estimates from them how accurate and how
     correlated the voters are.  A linear classifier, trained on the model's
-    posterior of the ``fit_rows`` texts, gives the score, which depends on the
+    posterior of those ``fit_rows`` texts, gives the score, which depends on the
     text alone.
 
     Null and empty texts score like texts without any cue.  Repeated rows each
-    get a row.  Without labels the lexicons and patterns alone are learned
-    from; an empty table gives no rows.
+    get a row.  Without any labels the lexicons and patterns alone are learned
+    from, and the classifier is trained on as many texts drawn from all; an
+    empty table gives no rows.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select("text", F.col("doc_id").cast("bigint").alias("doc_id"), held_out.alias("held_out"))
     known = labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
     known = known.agg((F.max("toxic") > 0).alias("toxic"))
     labelled = rows.where(~F.col("held_out")).select("doc_id").join(known, "doc_id").checkpoint()
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, fit_rows / max(1, labelled.count())))
-    sample = F.broadcast(labelled.where(drawn).distinct())  # about fit_rows rows
+    known_rows = labelled.count()
+    sample = F.broadcast(labelled.where(_drawn(fit_rows, known_rows)).distinct())  # about fit_rows rows
     texts = rows.where(~F.col("held_out")).join(sample, "doc_id").select("text", "toxic").dropDuplicates(["text"])
     reader = CueReader(learn_cues(texts))
 
@@ -224,7 +230,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, fit_row
     counted = np.array(learned.groupBy("votes", "reviewed").count().orderBy("votes", "reviewed").collect(), np.int64).reshape(-1, 3)
     model = LabelModel(vote_matrix(counted[:, 0], counted[:, 1]), counted[:, 2].astype(float))
 
-    fitted = learned.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi").select("doc_id", "cues", "votes", "reviewed").orderBy("doc_id").collect()
+    if known_rows:
+        fitted = learned.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
+    else:
+        fitted = learned.where(_drawn(fit_rows, int(counted[:, 2].sum())))
+    fitted = fitted.select("doc_id", "cues", "votes", "reviewed").orderBy("doc_id").collect()
     votes = vote_matrix(np.array([r["votes"] for r in fitted], np.int64), np.array([r["reviewed"] for r in fitted], np.int64))
     weights = fit_linear([r["cues"] for r in fitted], model.posterior(votes), len(reader.cues))
     return found.mapInArrow(_scored(context.broadcast(weights)), "doc_id bigint, held_out boolean, score double")

@@ -33,8 +33,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", url: s
 
     ``rules`` has ``verdict`` (allow or block), ``host`` and ``path``.  A rule
     fits its host and all subdomains where the URL's path starts with the
-    rule's path.  Every distinct host and path is expanded into its host
-    suffixes combined with path prefixes of the lengths that rules have; these
+    rule's path.  Every distinct host and path is expanded into host suffixes of
+    as many labels and path prefixes of as many characters as rules have; these
     expressions are joined with the rules on a short prefix of their SHA-256
     and confirmed by the whole digest.  The longest fitting rule decides; among
     equally long ones that with the longer host, then a block rule.
@@ -50,8 +50,10 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", url: s
         F.concat("host", "path").alias("rule"), "verdict", F.length("host").alias("_host"),
         F.sha2(F.concat("host", "path"), 256).alias("_known"),
     )
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    labels = sorted(r[0] for r in rules.where("host is not null").select(F.size(F.split("host", r"\."))).distinct().collect())
+    count = F.length("host") - F.length(F.replace("host", F.lit("."))) + 1
+    suffixes = [F.when(count >= n, F.substring_index("host", ".", -n)) for n in labels] or [F.lit(None).cast("string")]
+    suffixes = F.filter(F.array(*suffixes), lambda h: h.isNotNull())
     prefixes = F.filter(F.array(*[F.when(F.length("path") >= n, F.left("path", F.lit(n))) for n in lengths] or [F.lit(None).cast("string")]), lambda p: p.isNotNull())
     expressions = parsed.select("host", "path").distinct().select(
         "host", "path", F.explode(F.flatten(F.transform(suffixes, lambda h: F.transform(prefixes, lambda p: F.sha2(F.concat(h, p), 256))))).alias("_digest")
