@@ -190,7 +190,13 @@ def income_rollup_location_currency(ledger: DataFrame) -> DataFrame:
         sum0("line_income").alias("income"), F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 1, "location").otherwise("total")
-    return g.select(level.alias("level"), "location", "currency", "income", "lines")
+    levels = g.select(level.alias("level"), "location", "currency", "income", "lines")
+    # A rollup of no lines has no rows; an empty total keeps the grand total in the result.
+    nothing = ledger.sparkSession.sql(
+        "SELECT 'total' AS level, CAST(null AS string) AS location, CAST(null AS string) AS currency, 0D AS income, 0L AS lines"
+    )
+    together = levels.unionByName(nothing).groupBy("level", "location", "currency")
+    return together.agg(F.sum("income").alias("income"), F.sum("lines").alias("lines"))
 
 
 INCOME_ROLLUP_LOCATION_CURRENCY_SQL = f"""
@@ -519,18 +525,25 @@ WHERE real_cost IS NULL AND NOT coalesce(starts_with(product_id, 'LAB'), false)
 
 # -- further month-end views ----------------------------------------------------
 
-def vat_by_month_currency(ledger: DataFrame) -> DataFrame:
-    """VAT per month and currency, in that currency's unit: the figures of a monthly VAT return."""
-    rows = ledger.where(F.col("sale_date").isNotNull())
+def vat_by_month_currency(ledger: DataFrame, cfg: LedgerConfig = FULL) -> DataFrame:
+    """VAT per month and currency, in that currency's unit: the figures of a monthly VAT return.
+
+    ``vat`` is charged on sales; ``credited_vat`` is given back on credit notes and
+    negative.  A credit note in local currency has its value in ``sales_returns``.
+    """
+    rows, credit = ledger.where(F.col("sale_date").isNotNull()), is_credit_note("txn_number", cfg)
+    returned = F.when(F.col("currency") == cfg.usd, F.col("vat")).otherwise(-F.col("sales_returns") * F.lit(cfg.vat_factor) + F.col("sales_returns"))
     return rows.groupBy(month_start("sale_date").alias("month"), "currency").agg(
-        sum0("vat").alias("vat"), sum0(F.when(F.col("vat") < 0, F.col("vat"))).alias("credited_vat"),
+        sum0(F.when(~credit, F.col("vat"))).alias("vat"), sum0(F.when(credit, returned)).alias("credited_vat"),
         F.count(F.lit(1)).alias("lines"),
     )
 
 
 VAT_BY_MONTH_CURRENCY_SQL = f"""
-SELECT date_trunc('month', sale_date)::DATE AS month, currency, {sql_sum0('vat')} AS vat,
-       {sql_sum0('CASE WHEN vat < 0 THEN vat END')} AS credited_vat, count(*) AS lines
+SELECT date_trunc('month', sale_date)::DATE AS month, currency,
+       {sql_sum0('CASE WHEN length(CAST(txn_number AS VARCHAR)) >= 5 THEN vat END')} AS vat,
+       {sql_sum0("CASE WHEN length(CAST(txn_number AS VARCHAR)) >= 5 THEN NULL WHEN currency = 'USD' THEN vat ELSE -sales_returns * 1.145::DOUBLE + sales_returns END")} AS credited_vat,
+       count(*) AS lines
 FROM ledger_full WHERE sale_date IS NOT NULL GROUP BY 1, 2
 """
 
