@@ -15,12 +15,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from profitflow.config import BASIC, FULL
-from profitflow.plans import analytics, audits, customers, demand, lookups, movements, report, report_checks, returns, summaries, timeseries
+from profitflow.plans import (
+    analytics,
+    audits,
+    closing,
+    customers,
+    demand,
+    invoice_audit,
+    lookups,
+    movements,
+    purchases,
+    report,
+    report_checks,
+    returns,
+    summaries,
+    timeseries,
+)
 from profitflow.plans import ledger_basic as lb
 from profitflow.plans import ledger_full as lf
-from profitflow.session import prepare_session
+from profitflow.session import checkpoint_dir, prepare_session
 from profitflow.sources import load_inputs as _load_inputs
 from profitflow.sources import read_table as _read_table
+from profitflow.streaming import cost_restatement, file_upsert
+from profitflow.streaming.versioned import new_folder
 
 
 def load_inputs(spark: SparkSession, base: str, names: tuple[str, ...]):
@@ -404,3 +421,45 @@ def ledger_profile_differences(spark: SparkSession, base: str) -> DataFrame:
 def rate_gap_days(spark: SparkSession, base: str) -> DataFrame:
     i = load_inputs(spark, base, ("sales_report", "usd_invoices", "fx_rates"))
     return audits.rate_gap_days(i.sales_report, i.usd_invoices, i.fx_rates, FULL)
+
+
+# -- closing, audit and follow-up ---------------------------------------------------------
+
+def month_close_revaluation(spark: SparkSession, base: str) -> DataFrame:
+    return closing.month_close_revaluation(full_ledger(spark, base), read_table(spark, base, "fx_rates"), FULL)
+
+
+def invoice_number_gaps(spark: SparkSession, base: str) -> DataFrame:
+    i = load_inputs(spark, base, ("sales_report", "usd_invoices"))
+    return invoice_audit.invoice_number_gaps(i.sales_report, i.usd_invoices, FULL)
+
+
+def audit_invoice_sample(spark: SparkSession, base: str) -> DataFrame:
+    return invoice_audit.audit_invoice_sample(invoice_totals(spark, base), 100, FULL)
+
+
+def customer_purchase_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Chance of a purchase in the last month of the fiscal year."""
+    return purchases.customer_purchase_forecast(full_ledger(spark, base), dt.date(2020, 12, 1), FULL)
+
+
+def ledger_lost_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Add the lost documents to a new ledger table and return them from it."""
+    i = load_inputs(spark, base, ("sales_report", "flat_sales", "usd_invoices", "fx_rates", "product_costs"))
+    table = new_folder(checkpoint_dir(spark), "ledger")
+    file_upsert.upsert_lost_documents(i.sales_report, i.flat_sales, i.usd_invoices, i.fx_rates, i.product_costs, table, 0, FULL)
+    return file_upsert.current_file_ledger(spark, table).drop("report_file")
+
+
+def ledger_cost_restatement(spark: SparkSession, base: str, delivered_after: float | None = None) -> DataFrame:
+    """Store the ledger as booked before the new costs, restate it, and report what changed per product.
+
+    Cost rows numbered above ``delivered_after`` are the new delivery; by default the later half.
+    """
+    i = load_inputs(spark, base, ("sales_report", "usd_invoices", "fx_rates", "product_costs"))
+    if delivered_after is None:
+        delivered_after = (i.product_costs.agg({"line_no": "max"}).first()[0] or 0) / 2
+    table = new_folder(checkpoint_dir(spark), "ledger")
+    booked = i.product_costs.where(i.product_costs["line_no"] <= delivered_after)
+    cost_restatement.store_ledger(lf.ledger_full(i.sales_report, i.usd_invoices, i.fx_rates, booked, FULL), table)
+    return cost_restatement.restate_costs(spark, table, cost_restatement.cost_changes(i.product_costs, delivered_after, FULL), 1, FULL)

@@ -17,7 +17,7 @@ lines once; both uses of the lines share one flattening and de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitflow.config import FULL, LedgerConfig
@@ -68,11 +68,21 @@ def full_lines(report: DataFrame, cfg: LedgerConfig = FULL, by_file: bool = Fals
     one evaluation.  With ``by_file`` the report file is part of each line, so
     lines are only merged within a file (the ledger of each file on its own).
     """
+    return distinct_lines(accepted_report_lines(report, cfg).where(F.col("txn_number").isNotNull()), by_file)
+
+
+def distinct_lines(lines: DataFrame, by_file: bool = False) -> DataFrame:
+    """Typed sales lines, equal ones merged, with the ``_kept`` flag that the ledger needs."""
     cols = (["report_file"] if by_file else []) + LINE_COLUMNS
-    lines = accepted_report_lines(report, cfg).where(F.col("txn_number").isNotNull())
     return lines.groupBy(*cols).agg(F.max(F.coalesce("quantity", F.lit(0.0)) != 0).alias("_kept"))
 
 
+def line_gross_profit(cfg: LedgerConfig = FULL) -> Column:
+    """Gross profit of a ledger line from its income and cost; credit notes have none."""
+    credit = is_credit_note("txn_number", cfg) if cfg.credit_notes else F.lit(False)
+    return F.when(credit, F.lit(0.0)).otherwise(F.col("line_income") - F.col("real_cost"))
+
+
 def with_rates(lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Lines with the rates of their day; a day with two rates gives two lines."""
     # One rate row per calendar day at most a few: a fixed-size table.
@@ -98,8 +108,20 @@ def ledger_full(
     by_file: bool = False,
 ) -> DataFrame:
     """One row per distinct sales line with income, gross profit and VAT (USD)."""
+    return ledger_from_lines(full_lines(sales_report, cfg, by_file), usd_invoices, fx_rates, product_costs, cfg, by_file)
+
+
+def ledger_from_lines(
+    lines: DataFrame,
+    usd_invoices: DataFrame,
+    fx_rates: DataFrame,
+    product_costs: DataFrame,
+    cfg: LedgerConfig = FULL,
+    by_file: bool = False,
+) -> DataFrame:
+    """The full ledger of typed lines, wherever they come from (see ``distinct_lines``)."""
     keys = (["report_file"] if by_file else []) + ["txn_number"]
-    lines = with_rates(full_lines(sales_report, cfg, by_file), fx_rates)
+    lines = with_rates(lines, fx_rates)
     invoices = usd_invoice_totals(lines, usd_invoices, keys, cfg)
     costs = current_product_costs(product_costs).select(F.col("product_id").alias("_cost_id"), "real_cost")
     enriched = lines.where("_kept").join(invoices, keys, "left")
@@ -117,13 +139,12 @@ def ledger_full(
     share = F.when(usd, F.try_divide("sales_amount", "_total") * F.col("income")).otherwise(F.col("income"))
     line_income = F.when(credit, -F.try_divide("sales_returns", "fx_rate")).otherwise(share)
     real_cost = F.when(is_labour("product_id", cfg), F.lit(0.0)).otherwise(F.col("real_cost"))
-    gross_profit = F.when(credit, F.lit(0.0)).otherwise(F.col("line_income") - F.col("real_cost"))
     vat_base = F.when(usd, F.col("line_income")).otherwise(F.col("sales_amount"))
     cols = (["report_file"] if by_file else []) + LEDGER_FULL_COLUMNS
     return (
         enriched.withColumn("income", income)
         .withColumns({"line_income": line_income, "real_cost": real_cost})
-        .withColumns({"gross_profit": gross_profit, "vat": vat_base * k - vat_base})
+        .withColumns({"gross_profit": line_gross_profit(cfg), "vat": vat_base * k - vat_base})
         .select(*cols)
     )
 

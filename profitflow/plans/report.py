@@ -109,7 +109,11 @@ def row_is_valid(cfg: LedgerConfig = FULL) -> Column:
 
 def validate_flat_report(flat: DataFrame, cfg: LedgerConfig = FULL) -> DataFrame:
     """One row per (kept row, failing field), with the raw cell (null when blank)."""
-    checks = field_checks(cfg)
+    return failing_cells(flat, field_checks(cfg), ["report_file", "line_no"])
+
+
+def failing_cells(rows: DataFrame, checks: dict[str, Column], keys: list[str]) -> DataFrame:
+    """One row per (row, field whose check is false), with ``keys`` and the raw cell (null when blank)."""
     failures = F.array_compact(
         F.array(
             *[
@@ -118,9 +122,7 @@ def validate_flat_report(flat: DataFrame, cfg: LedgerConfig = FULL) -> DataFrame
             ]
         )
     )
-    return flat.select("report_file", "line_no", F.explode(failures).alias("f")).select(
-        "report_file", "line_no", "f.field", "f.value"
-    )
+    return rows.select(*keys, F.explode(failures).alias("f")).select(*keys, "f.field", "f.value")
 
 
 def sales_report_validation(report: DataFrame, cfg: LedgerConfig = FULL) -> DataFrame:

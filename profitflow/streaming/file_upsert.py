@@ -17,9 +17,12 @@ from pyspark.sql.types import StructType
 
 from profitflow.config import FULL, LedgerConfig
 from profitflow.plans.ledger_full import LEDGER_FULL_COLUMNS, LEDGER_FULL_SCHEMA, ledger_full
+from profitflow.plans.lost_documents import lost_documents_ledger, lost_lines, rejected_lost_lines
 from profitflow.plans.report import sales_report_validation
 from profitflow.streaming.versioned import BATCH_COL, read_batches, write_batch
 
+#: Names the documents taken from the flat export, in place of a report file.
+LOST_DOCUMENTS = "(lost documents)"
 MANIFEST_SCHEMA = StructType().add("report_file", "string").add("run_id", "long")
 
 
@@ -57,6 +60,30 @@ def upsert_report_files(
     write_batch(files, f"{table}/manifest", run_id)
 
 
+def upsert_lost_documents(
+    sales_report: DataFrame,
+    flat_sales: DataFrame,
+    usd_invoices: DataFrame,
+    fx_rates: DataFrame,
+    product_costs: DataFrame,
+    table: str,
+    run_id: int,
+    cfg: LedgerConfig = FULL,
+) -> None:
+    """Add the documents that ``sales_report`` lost but the flat export holds, as run ``run_id``.
+
+    They take the place of those added by earlier runs, so nothing is added
+    twice, and a document that a later report file does hold drops out again.
+    Cells that keep a line out are written to the table ``lost_quarantine``.
+    """
+    lost = lost_lines(sales_report, flat_sales)
+    ledger = lost_documents_ledger(lost, usd_invoices, fx_rates, product_costs, cfg)
+    write_batch(ledger.select(F.lit(LOST_DOCUMENTS).alias("report_file"), *LEDGER_FULL_COLUMNS), f"{table}/ledger", run_id)
+    write_batch(rejected_lost_lines(lost, cfg), f"{table}/lost_quarantine", run_id)
+    done = lost.sparkSession.range(1).select(F.lit(LOST_DOCUMENTS).alias("report_file"), F.lit(run_id).cast("long").alias("run_id"))
+    write_batch(done, f"{table}/manifest", run_id)
+
+
 def _latest(spark: SparkSession, table: str, name: str, schema: StructType | str) -> DataFrame:
     runs = committed_runs(spark, table)
     latest = runs.groupBy("report_file").agg(F.max("run_id").alias("_run"))
