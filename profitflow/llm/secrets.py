@@ -21,9 +21,38 @@ PRIVATE_KEY = r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----\s+[A-Za-z0-9+/=\s]{40,}"
 KINDS = (("assign", ASSIGN, 2, 6), ("access", ACCESS, 0, 20), ("hex", HEX, 0, 24), ("issued", ISSUED, 0, 20), ("private_key", PRIVATE_KEY, 0, 60))
 BASE_KINDS = 3
 
+#: Matches whose positions are added up together.
+BLOCK = 128
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
+def _positions(found: Column) -> Column:
+    """(start, end, value) of matches given as (whole, gap, value), where a gap is the text since the match before.
+
+    Appending to an array copies it, so matches are taken in blocks: first the
+    start of each block, then the positions inside it.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.size(found), F.lit(BLOCK)), lambda at: F.slice(found, at + 1, BLOCK))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,block:array<struct<whole:string,gap:string,value:string>>>>").alias("done"))
+
+    def place(state: Column, block: Column) -> Column:
+        length = F.aggregate(block, F.lit(0), lambda n, m: n + F.length(m["gap"]) + F.length(m["whole"]))
+        placed = F.struct(state["at"].alias("at"), block.alias("block"))
+        return F.struct((state["at"] + length).alias("at"), F.concat(state["done"], F.array(placed)).alias("done"))
+
+    def add(state: Column, m: Column) -> Column:
+        begin = state["at"] + F.length(m["gap"])
+        end = begin + F.length(m["whole"])
+        span = F.struct(begin.alias("start"), end.alias("end"), m["value"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    def inside(placed: Column) -> Column:
+        start = F.struct(placed["at"].alias("at"), F.array().cast(_SPANS).alias("spans"))
+        return F.aggregate(placed["block"], start, add, lambda s: s["spans"])
+
+    return F.flatten(F.transform(F.aggregate(blocks, nothing, place, lambda s: s["done"]), inside))
+
+
 def pattern_spans(text: Column, pattern: str, group: int, least: int) -> Column:
     """Matches of ``pattern``, left to right without overlaps, as (start, end, value).
 
@@ -36,15 +65,8 @@ def pattern_spans(text: Column, pattern: str, group: int, least: int) -> Column:
         F.slice(F.split(text, pattern, -1), 1, F.size(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-
-    def add(state: Column, m: Column) -> Column:
-        begin = state["at"] + F.length(m["gap"])
-        end = begin + F.length(m["whole"])
-        span = F.struct(begin.alias("start"), end.alias("end"), m["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    spans = F.aggregate(found, start, add, lambda s: s["spans"])
+    # A one-element array names the matches, so that they are found once.
+    spans = F.transform(F.array(found), _positions)[0]
     return F.filter(spans, lambda s: F.length(s["value"]) >= least)
 
 
@@ -66,13 +88,14 @@ def candidate_spans(text: Column) -> Column:
     return F.array_sort(reduce(F.concat, parts))
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", few_owners: int = 2) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", few_owners: int = 2, few_repositories: int = 100) -> DataFrame:
     """(doc_id, findings) for every row of ``docs``.
 
     A finding is (start, rank, end, kind, owners, repositories, live), positions
     in code points.  Candidates are hashed and counted over the whole corpus by
     distinct repository and owner; one found with more than ``few_owners``
-    owners is a copied example, any other is live-looking.  Findings of issued
+    owners, or in more than ``few_repositories`` repositories of any owner, is a
+    copied example, any other is live-looking.  Findings of issued
     formats and private keys are reported only if live-looking.
 
     Null and empty texts have no findings; a null owner or repository counts as
@@ -92,7 +115,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         .groupBy("_value", "_owner").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("_value").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"))
     )
-    live = F.col("owners") <= few_owners
+    live = (F.col("owners") <= few_owners) & (F.col("repositories") <= few_repositories)
     findings = (
         each.withColumn("_value", F.col("s.value")).join(shared, "_value")
         .where((F.col("s.rank") < BASE_KINDS) | live)
