@@ -105,3 +105,20 @@ def test_invoices_match_whichever_side_comes_first(spark, sf0001, scratch_dir):
             _, lines, total = want.get(r.txn_number, (None, 0, 0.0))
             want[r.txn_number] = (amounts[r.txn_number], lines + 1, total + (r.sales_amount or 0.0))
     assert got == {k: (a, n, round(t, 2)) for k, (a, n, t) in want.items()} and len(got) > 50
+
+
+def test_a_batch_of_the_basic_ledger_adds_few_files(spark, tmp_path):
+    from profitflow.plans.ledger_basic import FLAT_LINE_COLUMNS, parse_flat_lines
+    from profitflow.streaming import flat_stream
+
+    # Made-up sales: 500 invoices of one line each.
+    cells = {"sale_date": F.lit("03/11/2020"), "txn_number": F.format_string("IN%08d", F.col("id") + 10_000), "sales_amount": F.lit("10.00")}
+    raw = spark.range(0, 500, 1, 2).select(*[cells.get(c, F.lit("a")).alias(c) for c in FLAT_LINE_COLUMNS])
+    register = spark.createDataFrame([], "inv_num bigint, usd string")
+    rates = spark.createDataFrame([("03/11/2020", 5.0)], "rate_date string, fx_rate double")
+    costs = spark.createDataFrame([("a", 1.5)], "product_id string, real_cost double")
+    state = str(tmp_path / "state")
+    flat_stream.basic_ledger_batch(parse_flat_lines(raw), 0, state, register, rates, costs)
+    assert len(list((tmp_path / "state" / "lines").rglob("*.parquet"))) <= 2
+    ledger = flat_stream.current_basic_ledger(spark, state)
+    assert ledger.agg(F.count("line_income"), F.sum("line_income")).first()[:] == (500, 1000.0)
