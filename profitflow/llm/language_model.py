@@ -146,8 +146,9 @@ def train_log_bilinear(
 ) -> LogBilinear:
     """Vectors that tell counted pairs of classes from ``noise`` times as many made-up ones (noise-contrastive estimation).
 
-    Pairs are drawn by their counts, ``passes`` for each class, and noise by the
-    classes' own frequencies.  Normalisers are then summed over all classes, a
+    Every counted pair is learned from, with its full count: a pair is visited in
+    proportion to it, about ``passes`` visits for each class, and a rarer one once
+    with less weight.  Noise is drawn by the classes' own frequencies.  Normalisers are then summed over all classes, a
     block of rows at a time, so memory grows with the classes, not with their pairs.
     """
     size, rng = len(frequency), np.random.default_rng(seed)
@@ -155,16 +156,20 @@ def train_log_bilinear(
     given, following = rng.normal(0, 0.1, (2, size, dimensions)).astype(np.float32)
     bias = np.log(share).astype(np.float32)
     slopes = [np.full(a.shape, 1e-2, np.float32) for a in (given, following, bias)]
-    drawn_pairs, drawn_noise = np.cumsum(n) / max(1, n.sum()), np.cumsum(share)
+    drawn_noise = np.cumsum(share)
+    wanted = n * (size * passes / max(1, n.sum()))
+    times = np.ceil(wanted).astype(np.int64)
+    weight = (wanted / np.maximum(1, times)).astype(np.float32)
+    visits = rng.permutation(np.repeat(np.arange(len(n)), times))
     batch = 4096
-    for _ in range(size * passes // batch if len(n) else 0):
-        at = np.minimum(np.searchsorted(drawn_pairs, rng.random(batch)), len(n) - 1)
+    for start in range(0, len(visits), batch):
+        at = visits[start : start + batch]
         made_up = np.minimum(np.searchsorted(drawn_noise, rng.random(batch // 8)), size - 1)
         h, c = before[at], after[at]
         # One set of made-up classes serves the whole batch: a matrix product instead of single pairs.
         u, v, w = given[h], following[c], following[made_up]
-        real = 1 / (1 + np.exp((u * v).sum(axis=1) + bias[c] - np.log(noise * share[c])))
-        false = 1 / (1 + np.exp(np.log(noise * share[made_up]) - bias[made_up] - u @ w.T)) * (noise / len(made_up))
+        real = weight[at] / (1 + np.exp((u * v).sum(axis=1) + bias[c] - np.log(noise * share[c])))
+        false = weight[at, None] / (1 + np.exp(np.log(noise * share[made_up]) - bias[made_up] - u @ w.T)) * (noise / len(made_up))
         moves = (
             (given, slopes[0], h, real[:, None] * v - false @ w),
             (following, slopes[1], np.append(c, made_up), np.concatenate([real[:, None] * u, -false.T @ u])),
@@ -218,7 +223,7 @@ _NAMES = ("row", "doc_id", "held_out", "n_tokens", "head_tokens", "head_base", "
 _SCORED = "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, head_tokens bigint, head_base double, context double, word binary, times bigint"
 
 
-def score_texts(docs: DataFrame, held_out: Column, pairs_per_class: int = 400) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
     Words are runs without ASCII white space, with A-Z lower-cased; each text
@@ -229,11 +234,11 @@ def score_texts(docs: DataFrame, held_out: Column, pairs_per_class: int = 400) -
 
     Every word, frequent, rare or never seen, belongs to the class of its
     longest common ending, which a task can tell from the word alone.  The
-    number of classes grows with the vocabulary, and so does what is learned
-    about them: about ``pairs_per_class`` neighbouring pairs for each class,
-    drawn evenly from all counted ones, reach the driver.  Tasks hold a vector
-    and a normaliser for each class and the counts of the ``HEAD`` most frequent
-    words; the counts of other words are joined, one row for each text and word.
+    number of classes grows with the root of the vocabulary, so their neighbouring
+    pairs, all of whose counts reach the driver, are at most a few for each
+    distinct word.  Tasks hold a vector and a normaliser for each class and the
+    counts of the ``HEAD`` most frequent words; the counts of other words are
+    joined, one row for each text and word.
 
     Null and empty texts are one end token; repeated rows are learned from and
     scored each; if nothing can be learned from, no word is known.
@@ -254,10 +259,7 @@ def score_texts(docs: DataFrame, held_out: Column, pairs_per_class: int = 400) -
     n[sizes.column("class").to_numpy()], words[sizes.column("class").to_numpy()] = sizes.column("n").to_numpy(), sizes.column("words").to_numpy()
 
     pairs = training.mapInArrow(_class_pairs(shared), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    # Every step-th pair in the order of a fixed shuffle: each count keeps its share, on average to the last pair.
-    step = F.lit(max(1.0, tokens / (pairs_per_class * endings.size)))
-    drawn = F.floor(F.col("n") / step + F.pmod(F.xxhash64("pair"), F.lit(1_000_003)) / 1_000_003.0)
-    pairs = pairs.select("pair", drawn.cast("bigint").alias("n")).where("n > 0").toArrow().sort_by("pair")
+    pairs = pairs.toArrow().sort_by("pair")
     at = pairs.column("pair").to_numpy()
     model = train_log_bilinear(at // endings.size, at % endings.size, pairs.column("n").to_numpy(), n)
 

@@ -205,6 +205,17 @@ def test_log_bilinear_model_is_normalised_and_learns_pairs():
     assert np.abs(chances - pairs / pairs.sum(axis=1, keepdims=True)).max() < 0.1
 
 
+def test_language_model_learns_from_every_counted_pair(monkeypatch, spark):
+    # 600 made-up words with endings of their own, each once after "so": far rarer than the pair "so so".
+    words = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(600)]
+    docs = spark.createDataFrame([(1, "so " * 300_000)] + [(2 + i, f"so {w}") for i, w in enumerate(words)], "doc_id bigint, text string")
+    learned = []
+    train = language_model.train_log_bilinear
+    monkeypatch.setattr(language_model, "train_log_bilinear", lambda b, a, n, f: learned.append(n.sum()) or train(b, a, n, f))
+    tokens = {r.train_tokens for r in language_model.score_texts(docs, F.lit(False)).select("train_tokens").collect()}
+    assert tokens == {int(learned[0])}
+
+
 def test_words_belong_to_their_longest_known_ending():
     endings = language_model.Endings([b"g", b"ing", b" the", b"e", "é".encode()])
     got = endings.classes_of("The  breathe sing\tring a\né gé xyz".encode()).tolist()
