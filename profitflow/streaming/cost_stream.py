@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from profitflow.streaming.running import run_available
 from profitflow.streaming.versioned import latest_rows, read_batches, write_batch
 
 COST_SCHEMA = "product_id string, real_cost double, line_no bigint"
@@ -34,8 +35,8 @@ def upsert_costs(stream: DataFrame, table: str, checkpoint: str) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
 
-    q = updates.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
-    q.trigger(availableNow=True).start().awaitTermination()
+    writer = updates.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    run_available(writer, stream.sparkSession)
 
 
 def current_costs(spark: SparkSession, table: str) -> DataFrame:
