@@ -1,6 +1,7 @@
 """Column functions on small hand-made values, odd ones included."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,14 @@ def test_parse_lenient_date(spark, text, want):
     assert _one(spark, parse_lenient_date, text) == want
 
 
+def test_lenient_dates_are_matched_once_a_row(spark):
+    frame = spark.createDataFrame([("3/2/2020\n",)], "v string").select(parse_lenient_date("v").alias("r"))
+    plan = frame._jdf.queryExecution().analyzed().toString().lower()
+    assert "rlike" not in plan
+    assert set(re.findall(r"\$, ([0-9])\)", plan)) == {"0"}
+    assert frame.first().r == dt.date(2020, 2, 3)
+
+
 @pytest.mark.parametrize(
     "text,number,credit",
     [
