@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from profitflow.streaming import cost_stream
+from profitflow.streaming import cost_stream, flat_stream
 
 
 def test_state_has_no_more_partitions_than_cores(spark):
@@ -24,3 +24,23 @@ def test_state_has_no_more_partitions_than_cores(spark):
     assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
     got = {r.product_id: (r.real_cost, r.versions) for r in cost_stream.current_costs(spark, f"{work}/table").collect()}
     assert got == {str(i % 20): (20.0 + i, 2) for i in range(1, 21)}
+
+
+def test_income_windows_keep_digests_of_lines_and_count_copies_once(spark):
+    work = tempfile.mkdtemp(prefix="windows-")
+    # Made-up sales: a line and its copy, two that differ only in where their text stands, one undated, and a later one that closes the day.
+    sales = [
+        ("a.csv", "03/02/2020", "C1", "x", "100.00"), ("b.csv", "3/2/2020", "C1", "x", "100.00"), ("b.csv", "03/02/2020", "C1", "x", "100.00"),
+        ("a.csv", "03/02/2020", "C1x", None, "50.00"), ("a.csv", "03/02/2020", None, "C1x", "50.00"), ("a.csv", None, "C1", "x", "7.00"),
+        ("b.csv", "03/06/2020", "C1", "x", "1.00"),
+    ]
+    cells = spark.createDataFrame(sales, "export_file string, sale_date string, customer_number string, customer_name string, sales_amount string")
+    types = dict(f.strip().split(" ") for f in flat_stream.FLAT_SCHEMA.split(","))
+    lines = cells.select(*[F.col(c) if c in cells.columns else F.lit(None).cast(t).alias(c) for c, t in types.items()])
+    lines.coalesce(1).write.parquet(f"{work}/landing")
+    rates = spark.createDataFrame([("03/02/2020", 10.0)], "rate_date string, fx_rate double")
+    flat_stream.run_windowed_daily_income(flat_stream.read_export_stream(spark, f"{work}/landing"), rates, f"{work}/out", f"{work}/checkpoint")
+    got = [(str(r.sale_date), r.income, r.lines) for r in spark.read.parquet(f"{work}/out").collect()]
+    assert got == [("2020-02-03", 30.0, 4)]
+    keys = [spark.read.format("statestore").option("operatorId", i).option("batchId", 0).load(f"{work}/checkpoint").select("key.*").columns for i in (0, 1)]
+    assert ["_line"] in keys
