@@ -126,13 +126,17 @@ class LabelModel:
     the vote of one other voter: the one with which it agrees most beyond what
     the class explains.  These pairs form a tree, so correlated voters do not
     count as independent witnesses.
+
+    Reviewed texts keep the class that the reviewer gave while the chances are
+    learned.  So the classes mean what the labels mean, however many texts
+    without a label fall into other natural groups.
     """
 
     def __init__(self, votes: np.ndarray, weight: np.ndarray, steps: int = 50):
         toxic, clean = (votes == 1).any(axis=1), (votes == 2).any(axis=1)
         belief = np.select([toxic & ~clean, toxic], [0.9, 0.5], 0.05)
-        reviewed = votes[:, -1]
-        belief = np.select([reviewed == 1, reviewed == 2], [0.95, 0.02], belief)
+        reviewed = [votes[:, -1] == 1, votes[:, -1] == 2]
+        belief = np.select(reviewed, [1.0, 0.0], belief)
         onehot = (votes[:, :, None] == np.arange(3)).astype(float)
         for _ in range(steps):
             shares = np.stack([belief * weight, (1 - belief) * weight])
@@ -140,7 +144,7 @@ class LabelModel:
             # Chances of every pair of votes in each class: class, voter, its vote, other voter, its vote.
             pairs = np.einsum("cp,pia,pjb->ciajb", shares, onehot, onehot, optimize=True)
             self.parent, self.chance = self._tree(pairs)
-            new = self.posterior(votes)
+            new = np.select(reviewed, [1.0, 0.0], self.posterior(votes))
             if np.abs(new - belief).max(initial=0) < 1e-6:
                 break
             belief = new

@@ -133,3 +133,23 @@ def test_correlated_voters_count_less_than_independent_ones():
     three_echoes, two_witnesses = model.posterior(np.array([[1, 1, 1, 0, 0, 0], [0, 0, 0, 1, 1, 0]]))
     assert three_echoes < 0.5 < two_witnesses
     assert ((model.posterior(votes) > 0.5) == truth).mean() > 0.93
+
+
+def test_reviewed_texts_say_what_toxic_means():
+    # Insults known only from labels are as common as those of the lexicons, and their texts form a natural group of their own.
+    words, heads, kinds = ("learned_words",), ("learned_beginnings",), ("contempt", "disgust", "ridicule")
+    counts = [  # voters that say toxic, texts that nobody reviewed, reviewed as toxic, reviewed as clean
+        ((), 104_530, 0, 69_727),
+        (words + heads, 7_302, 3_303, 1_455),
+        (kinds + ("repeated",) + heads, 4_408, 2_894, 0),
+        (heads, 2_882, 0, 1_775),
+        (words, 935, 0, 637),
+        (("contempt", "ridicule", "repeated") + heads, 853, 565, 0),
+        (("disgust", "ridicule", "repeated") + heads, 729, 510, 0),
+        (kinds + ("repeated",) + words + heads, 422, 0, 0),
+    ]
+    rows = [(sum(1 << toxicity.VOTERS.index(v) for v in said), label, n) for said, *texts in counts for label, n in zip((-1, 1, 0), texts) if n]
+    bits, labels, texts = np.array(rows).T
+    votes = toxicity.vote_matrix(bits, labels)
+    believed = toxicity.LabelModel(votes, texts.astype(float)).posterior(votes) > 0.5
+    assert believed[labels == 1].all() and not believed[labels == 0].any()
