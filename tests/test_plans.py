@@ -3,6 +3,7 @@
 import os
 
 from profitflow import jobs
+from profitflow.plans.report_checks import customer_total_check
 
 
 def _executed(df) -> str:
@@ -41,3 +42,15 @@ def test_full_ledger_flattens_and_deduplicates_once(spark, data_dir):
     # The fill of the lines, that of the chunk summaries, and the first register row.
     assert sum(" Window " in line for line in plan.split("\n")) == 3
     assert "ReusedExchange" in plan
+
+
+def test_report_totals_are_checked_without_sorting_for_the_sums(spark):
+    rows = [
+        (1, "Customer Number:", "C1", None, None), (2, "2020", "1", "10.00", "1.00"), (3, "2020", "1", "5.00", None),
+        (4, "Customer Total:", None, "15.00", "1.00"), (5, "Customer Number:", "C2", None, None), (6, "2020", "1", "7.00", None),
+        (7, "Customer Total:", None, "9.00", "2.00"), (8, "Customer Total:", None, "7.00", None), (9, "Customer Number:", "C3", None, None),
+    ]
+    report = spark.createDataFrame([("a.csv", *r) for r in rows], "report_file string, line_no bigint, marker string, period string, sales_amount string, sales_returns string")
+    off = customer_total_check(report)
+    assert "SortAggregate" not in _executed(off)
+    assert [tuple(r) for r in off.collect()] == [("a.csv", 5, "C2", 9.0, 7.0, 2.0, 0.0)]
