@@ -3,6 +3,7 @@
 import os
 
 from profitflow import jobs
+from profitflow.plans.models import product_price_features
 from profitflow.plans.report_checks import customer_total_check
 
 
@@ -54,3 +55,17 @@ def test_report_totals_are_checked_without_sorting_for_the_sums(spark):
     off = customer_total_check(report)
     assert "SortAggregate" not in _executed(off)
     assert [tuple(r) for r in off.collect()] == [("a.csv", 5, "C2", 9.0, 7.0, 2.0, 0.0)]
+
+
+def test_product_features_build_the_ledger_once(spark):
+    rows = [("AB/1", 10_001, 2.0, 8.0, None), ("AB/1", 17, 2.0, 90.0, None), ("CD/2", 10_002, -1.0, 5.0, 3.0), (None, 10_003, 1.0, 1.0, None)]
+    ledger = spark.createDataFrame(rows, "product_id string, txn_number bigint, quantity double, line_income double, real_cost double")
+    features = product_price_features(ledger)
+    assert _executed(features).count("Scan ExistingRDD") == 1
+    got = {r.product_id: (r.log_price and round(r.log_price, 6), r.priced_lines, r.sold_without_cost) for r in features.collect()}
+    assert got == {"AB/1": (1.386294, 1, True), "CD/2": (None, 0, False)}
+
+
+def test_products_with_features_share_the_lines_of_the_ledger(spark, data_dir):
+    plan = _executed(product_price_features(jobs.full_ledger(spark, os.path.join(data_dir, "sf0.001"))))
+    assert sum(" Window " in line for line in plan.split("\n")) == 3
