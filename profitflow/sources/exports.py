@@ -114,7 +114,8 @@ def with_file_order(df: DataFrame, file_col: str, line_col: str = "line_no") ->
     )
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    ordered = scanned.join(splits.select("_path", "_block", "_offset", "_first_rid"), ["_path", "_block"])
+    # One short row per split: broadcast, so that the lines themselves are not shuffled.
+    ordered = scanned.join(F.broadcast(splits.select("_path", "_block", "_offset", "_first_rid")), ["_path", "_block"])
     return ordered.withColumn(
         line_col, (F.col("_offset") + F.col("_rid") - F.col("_first_rid") + 1).cast("bigint")
     ).drop("_path", "_block", "_rid", "_offset", "_first_rid")

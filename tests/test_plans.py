@@ -5,6 +5,7 @@ import os
 from profitflow import jobs
 from profitflow.plans.models import product_price_features
 from profitflow.plans.report_checks import customer_total_check
+from profitflow.sources.exports import read_sales_report_csv
 
 
 def _executed(df) -> str:
@@ -69,3 +70,17 @@ def test_product_features_build_the_ledger_once(spark):
 def test_products_with_features_share_the_lines_of_the_ledger(spark, data_dir):
     plan = _executed(product_price_features(jobs.full_ledger(spark, os.path.join(data_dir, "sf0.001"))))
     assert sum(" Window " in line for line in plan.split("\n")) == 3
+
+
+def test_lines_of_csv_exports_are_numbered_without_a_shuffle(spark, scratch_dir):
+    for name, lines in (("a.csv", ["Customer Number:,C1", "2020,1"]), ("b.csv", ["2020,2"])):
+        with open(os.path.join(scratch_dir, name), "w") as f:
+            f.write("\n".join(["Year,Prd.", *lines]) + "\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the export were large
+    try:
+        report = read_sales_report_csv(spark, scratch_dir).select("report_file", "line_no", "period")
+        assert "SortMergeJoin" not in report._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(map(tuple, report.collect())) == [("a.csv", 1, "C1"), ("a.csv", 2, "1"), ("b.csv", 1, "2")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
